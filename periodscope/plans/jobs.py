@@ -17,6 +17,7 @@ from periodscope.operators.prepare import entry_awards as entry_awards_op
 from periodscope.operators.growth import keep_regions
 from periodscope.plans.study import Study
 from periodscope.session import table_home
+from periodscope.sources import entry_files
 from periodscope.sources.sinks import replace_table
 from periodscope.sources.tables import read_table
 from periodscope.spec import DEFAULT_SPEC
@@ -311,3 +312,24 @@ def approx_top_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 def squad_components(spark: SparkSession, folder: str) -> DataFrame:
     return squads.squad_components(_study(spark, folder).facts)
+
+
+# Delivered files ---------------------------------------------------------------
+
+
+def ingest_entry_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every delivered line; store parsed rows and quarantined lines; return the parsed rows."""
+    parsed, quarantined = entry_files.parse_entry_lines(read_table(spark, folder, "entry_lines"))
+    home = table_home(spark, "ingest", folder)
+    replace_table(quarantined, f"{home}/quarantine")
+    return replace_table(parsed, f"{home}/entries")
+
+
+def quarantined_entry_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and return the delivered data lines that fail validation, with a reason."""
+    _, quarantined = entry_files.parse_entry_lines(read_table(spark, folder, "entry_lines"))
+    return replace_table(quarantined, f"{table_home(spark, 'ingest', folder)}/quarantine")
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return entry_files.redelivered_files(read_table(spark, folder, "entry_lines"))
