@@ -9,6 +9,7 @@ the input folder, so a rerun over the same input replaces it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from periodscope.operators import approx, growth, quality, rankings, squads, stats, teams
@@ -16,11 +17,12 @@ from periodscope.operators import periods as P
 from periodscope.operators.prepare import entry_awards as entry_awards_op
 from periodscope.operators.growth import keep_regions
 from periodscope.plans.study import Study
-from periodscope.session import table_home
+from periodscope.session import fresh_home, table_home
 from periodscope.sources import entry_files
 from periodscope.sources.sinks import replace_table
-from periodscope.sources.tables import read_table
+from periodscope.sources.tables import read_table, table_path
 from periodscope.spec import DEFAULT_SPEC
+from periodscope.streaming import aggregates, common, dedupe, ingest
 
 
 def _study(spark: SparkSession, folder: str, merge_bloc: bool = True) -> Study:
@@ -333,3 +335,62 @@ def quarantined_entry_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return entry_files.redelivered_files(read_table(spark, folder, "entry_lines"))
+
+
+# Streaming ---------------------------------------------------------------------
+
+
+def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Rows stored at ``path``, or no rows with ``like``'s schema when nothing was written yet."""
+    try:
+        return spark.read.schema(like.schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], like.schema)
+
+
+def streaming_award_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Read entries as a stream and keep the award leaderboard; return the published totals."""
+    home = fresh_home(spark, "award_totals")
+    path = table_path(folder, "entries")
+    stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
+    totals = aggregates.award_totals(
+        stream, read_table(spark, folder, "committees"), read_table(spark, folder, "study_groups")
+    )
+    aggregates.publish_totals(totals, f"{home}/totals", f"{home}/checkpoint")
+    like = rankings.award_leaderboard(_study(spark, folder).facts)
+    return _stored_or_empty(spark, f"{home}/totals", like).orderBy(
+        F.col("total_awards").desc(), F.col("region").asc_nulls_last()
+    )
+
+
+def streaming_daily_entry_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Read entries as a stream and count rows and awards per day of loading."""
+    home = fresh_home(spark, "daily_counts")
+    path = table_path(folder, "entries")
+    stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
+    aggregates.publish_totals(aggregates.daily_counts(stream), f"{home}/totals", f"{home}/checkpoint")
+    like = aggregates.daily_counts(read_table(spark, folder, "entries"))
+    return _stored_or_empty(spark, f"{home}/totals", like).orderBy("day_start")
+
+
+def streaming_distinct_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Read entries as a stream and append each distinct row once."""
+    home = fresh_home(spark, "distinct_entries")
+    path = table_path(folder, "entries")
+    common.prefer_rocksdb_state(spark)
+    stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
+    dedupe.append_distinct(stream, f"{home}/rows", f"{home}/checkpoint")
+    return _stored_or_empty(spark, f"{home}/rows", read_table(spark, folder, "entries"))
+
+
+def incremental_entry_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Read delivered lines as a stream, appending parsed rows and quarantining bad lines."""
+    home = fresh_home(spark, "entry_ingest")
+    path = table_path(folder, "entry_lines")
+    stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
+    ingest.ingest_lines(stream, f"{home}/entries", f"{home}/quarantine", f"{home}/checkpoint")
+    parsed, _ = entry_files.parse_entry_lines(read_table(spark, folder, "entry_lines"))
+    try:
+        return ingest.read_ingested(spark, f"{home}/entries")
+    except AnalysisException:
+        return spark.createDataFrame([], parsed.schema)
