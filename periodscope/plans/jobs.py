@@ -16,6 +16,7 @@ from periodscope.operators import approx, growth, quality, rankings, squads, sta
 from periodscope.operators import periods as P
 from periodscope.operators.prepare import entry_awards as entry_awards_op
 from periodscope.operators.growth import keep_regions
+from periodscope.plans import run
 from periodscope.plans.study import Study
 from periodscope.session import fresh_home, table_home
 from periodscope.sources import entry_files
@@ -394,3 +395,11 @@ def incremental_entry_ingest(spark: SparkSession, folder: str) -> DataFrame:
         return ingest.read_ingested(spark, f"{home}/entries")
     except AnalysisException:
         return spark.createDataFrame([], parsed.schema)
+
+
+# Whole study -------------------------------------------------------------------
+
+
+def pivot_study_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole study with stored stages and reports; return the region growth ranking."""
+    return run.run_study(spark, folder, table_home(spark, "pivot_study_run", folder), DEFAULT_SPEC)

@@ -41,12 +41,16 @@ class Study:
     def clean(self) -> DataFrame:
         return prepare.clean_entries(self.tables.entries, self.spec)
 
-    @cached_property
-    def facts(self) -> DataFrame:
+    def clean_to_facts(self, clean: DataFrame) -> DataFrame:
+        """Facts built from given cleaned rows (for example a stored cleaned table)."""
         return prepare.enrich_entries(
-            self.clean, self.tables.committees, self.tables.study_groups, self.spec, self.merge_bloc
+            clean, self.tables.committees, self.tables.study_groups, self.spec, self.merge_bloc
         )
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        return self.clean_to_facts(self.clean)
+
     @cached_property
     def bloc_label(self) -> DataFrame:
         return prepare.group_label(self.tables.study_groups, self.spec.bloc_group)
