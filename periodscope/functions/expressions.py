@@ -73,13 +73,22 @@ def guarded_corr(x: str | Column, y: str | Column) -> Column:
     )
 
 
+_BOUND_CHECKS: dict[tuple[int, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Hint a broadcast of ``df`` only after proving it has at most ``max_rows`` rows.
 
-    The proof is a count over at most ``max_rows + 1`` rows.  Beyond the bound
-    the frame is returned unhinted, so Spark picks a shuffle join (and adaptive
-    execution may still broadcast it once real sizes are known).
+    The proof is a count over at most ``max_rows + 1`` rows, remembered per
+    session and plan so that repeated jobs over the same dimension do not
+    pay for it again (the decision only picks a join strategy, never
+    changes a result).  Beyond the bound the frame is returned unhinted, so
+    Spark picks a shuffle join, and adaptive execution may still broadcast
+    it once real sizes are known.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _BOUND_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _BOUND_CHECKS[key] = small
+    return F.broadcast(df) if small else df

@@ -2,13 +2,12 @@
 
 ``period_aggregates`` labels every fact row with its period and aggregates
 once, instead of scanning the facts three times.  ``balanced_panel`` keeps
-the (region, event) pairs present in all three periods by joining the
-three period slices of that one aggregate: Spark reuses the aggregate's
-shuffle for all three slices, and the slices are small (bounded by
-regions x categories x events), so adaptive execution turns the joins into
-broadcasts.  The category is not a join key: it is taken from the pivot
-slice, and an event seen under several categories in a period yields one
-row per combination.
+the (region, event) pairs present in all three periods without joining the
+aggregate to itself: the few period rows of each pair are grouped together
+and the combinations are generated from them, so the facts are read once
+and the only shuffles are two small aggregates.  The category is not a
+key: it is taken from the pivot row, and an event seen under several
+categories in a period yields one row per combination.
 """
 
 from __future__ import annotations
@@ -99,35 +98,62 @@ def sweep_period_aggregates(yearly: DataFrame, pivots: Sequence[int]) -> DataFra
 def balanced_panel(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Side-by-side period counts of the (region, event) pairs present in every period.
 
-    ``by`` adds further join keys, such as ``pivot_year`` for a pivot sweep.
-    Standard equality drops NULL regions and events.
+    One row per combination of a pivot row, a pre row and a post row of the
+    same region and event.  The category comes from the pivot row and is
+    not matched, so an event seen under several categories yields one row
+    per combination.  NULL regions and events match nothing and drop out.
+    ``by`` adds further keys, such as ``pivot_year`` for a pivot sweep.
+
+    The period rows of each pair are gathered into one short list (at most
+    three per category the event appears under), and the combinations are
+    generated from the pivot, pre and post parts of that list.  This gives
+    the result of joining the three period slices on (region, event), but
+    reads the period aggregate once and needs no join.
     """
     keys = [*by, "region", "event"]
+    cells = (
+        periods.where(F.col("region").isNotNull() & F.col("event").isNotNull())
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("period", "category", "awards", "entries")).alias("cells"))
+    )
 
-    def slice_of(period: str, with_category: bool) -> DataFrame:
-        cols = [*keys]
-        if with_category:
-            cols.append("category")
-        return periods.where(F.col("period") == F.lit(period)).select(
-            *cols,
-            F.col("awards").alias(f"awards_{period}"),
-            F.col("entries").alias(f"entries_{period}"),
-        )
+    def part(period: str) -> F.Column:
+        return F.filter("cells", lambda c: c["period"] == F.lit(period))
 
-    pivot = slice_of("pivot", True)
-    pre = slice_of("pre", False)
-    post = slice_of("post", False)
-    joined = pivot.join(pre, keys, "inner").join(post, keys, "inner")
-    return joined.select(*by, "region", "category", "event", *PANEL_COUNTS)
+    staged = cells.select(*keys, part("pivot").alias("v"), part("pre").alias("p"), part("post").alias("q"))
+    combos = (
+        staged.select(*keys, F.explode("v").alias("v"), "p", "q")
+        .select(*keys, "v", F.explode("p").alias("p"), "q")
+        .select(*keys, "v", "p", F.explode("q").alias("q"))
+    )
+    return combos.select(
+        *by,
+        "region",
+        F.col("v.category").alias("category"),
+        "event",
+        F.col("p.awards").alias("awards_pre"),
+        F.col("p.entries").alias("entries_pre"),
+        F.col("v.awards").alias("awards_pivot"),
+        F.col("v.entries").alias("entries_pivot"),
+        F.col("q.awards").alias("awards_post"),
+        F.col("q.entries").alias("entries_post"),
+    )
 
 
-def sized_panel(panel: DataFrame, denominators: DataFrame) -> DataFrame:
-    """Panel rows paired with every (event, team_size) of their event.
+def sized_panel(panel: DataFrame, sizes: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Panel rows paired with every distinct listed size of their event, or the default size.
 
     An event listed with two sizes doubles its rows, as the study does.
+    This equals joining the panel to the event denominators, whose rows for
+    any observed event are exactly its distinct listed sizes or the default;
+    joining the small size table directly avoids deriving the event list
+    from a second pass over the data.
     """
-    dens = denominators.select(F.col("event").alias("den_event"), "team_size")
-    return panel.join(dens, panel.event == dens.den_event, "inner").drop("den_event")
+    listed = sizes.select(F.col("event").alias("sized_event"), "team_size").distinct()
+    joined = panel.join(listed, panel.event == listed.sized_event, "left").drop("sized_event")
+    return joined.withColumn(
+        "team_size", F.coalesce("team_size", F.lit(spec.default_team_size)).cast("int")
+    )
 
 
 def award_rates(sized: DataFrame, by: Sequence[str] = ()) -> DataFrame:

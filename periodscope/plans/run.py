@@ -35,10 +35,10 @@ def run_study(spark: SparkSession, folder: str, out: str, spec: StudySpec = DEFA
     sizes = store("load_team_sizes", base.team_sizes)
     stored = Study.from_facts(tables, facts, spec)
     stored.__dict__["team_sizes"] = sizes
-    dens = store("event_denominators", teams.event_denominators(facts, sizes, spec))
+    store("event_denominators", teams.event_denominators(facts, sizes, spec))
     periods = store("period_aggregates", P.period_aggregates(facts, spec))
     panel = store("balanced_panel", P.balanced_panel(periods))
-    sized = P.sized_panel(panel, dens)
+    sized = P.sized_panel(panel, sizes, spec)
     rates = store("award_rates", P.award_rates(sized))
     averages = store("participation_averages", P.participation_averages(sized, spec))
 

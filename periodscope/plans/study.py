@@ -81,7 +81,7 @@ class Study:
 
     @cached_property
     def sized(self) -> DataFrame:
-        return P.sized_panel(self.panel, self.denominators)
+        return P.sized_panel(self.panel, self.team_sizes, self.spec)
 
     @cached_property
     def rates(self) -> DataFrame:
