@@ -140,6 +140,26 @@ def balanced_panel(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def balanced_panel_by_join(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The balanced panel in the study's original form: three period slices, two joins.
+
+    Gives the same rows as ``balanced_panel``.  Each slice filters the
+    period aggregate on its period, which the optimizer pushes below the
+    aggregate, so every slice reads the facts again; ``balanced_panel``
+    avoids that and is the default.
+    """
+    keys = [*by, "region", "event"]
+
+    def slice_of(period: str, with_category: bool) -> DataFrame:
+        cols = [*keys, "category"] if with_category else [*keys]
+        return periods.where(F.col("period") == F.lit(period)).select(
+            *cols, F.col("awards").alias(f"awards_{period}"), F.col("entries").alias(f"entries_{period}")
+        )
+
+    joined = slice_of("pivot", True).join(slice_of("pre", False), keys, "inner").join(slice_of("post", False), keys, "inner")
+    return joined.select(*by, "region", "category", "event", *PANEL_COUNTS)
+
+
 def sized_panel(panel: DataFrame, sizes: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """Panel rows paired with every distinct listed size of their event, or the default size.
 

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from periodscope.functions.expressions import bounded_broadcast
+from periodscope.sources.sinks import insert_rows
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
 
@@ -40,16 +43,10 @@ def team_size_table(team_sizes: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> Da
     Event names longer than ``max_event_length`` characters raise an error,
     as storing them into a bounded text column would.
     """
-    too_long = F.length("event") > spec.max_event_length
-    checked = F.when(
-        too_long,
-        F.raise_error(
-            F.concat(F.lit(f"event longer than {spec.max_event_length} characters: "), F.col("event"))
-        ),
-    ).otherwise(F.col("event"))
-    return team_sizes.select(
-        checked.cast("string").alias("event"), F.col("team_size").cast("int").alias("team_size")
+    schema = T.StructType(
+        [T.StructField("event", T.VarcharType(spec.max_event_length)), T.StructField("team_size", T.IntegerType())]
     )
+    return insert_rows(team_sizes, schema)
 
 
 def event_denominators(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("periodscope.operators", "periodscope.sources", "periodscope.streaming")
+PACKAGES = ("periodscope.operators", "periodscope.sources", "periodscope.streaming", "periodscope.plans")
 FRAGMENTS = {"facts": "study_facts", "panel": "study_panel"}
 
 

@@ -3,7 +3,8 @@
 Quoting follows RFC 4180: fields may be wrapped in double quotes and a
 doubled quote inside stands for one quote, so ``escape`` is set to the quote
 character (Spark's default backslash escape would split such fields).
-``NA`` may be named as the null marker.
+``NA`` may be named as the null marker.  Edge spaces are data: neither the
+writer nor the reader trims them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ def _reader(spark: SparkSession, sep: str, header: bool, null_value: str | None)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
@@ -52,5 +55,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", null_value: str = "NA")
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

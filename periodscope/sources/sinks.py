@@ -39,14 +39,39 @@ def cache_table(df: DataFrame) -> DataFrame:
     return kept
 
 
+def insert_rows(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows of ``df`` stored into a typed table: each column cast to its declared type.
+
+    Numbers truncate toward zero into integer columns; a text longer than a
+    ``VarcharType(n)`` column allows is an error, not a silently cut value.
+    """
+    cols = []
+    for f in schema:
+        src = F.col(f.name)
+        if isinstance(f.dataType, T.VarcharType):
+            limit = f.dataType.length
+            too_long = F.length(src) > limit
+            checked = F.when(
+                too_long, F.raise_error(F.concat(F.lit(f"value longer than {limit} characters in {f.name}: "), src))
+            ).otherwise(src)
+            cols.append(checked.cast("string").alias(f.name))
+        else:
+            cols.append(src.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def insert_values(spark: SparkSession, schema: T.StructType, rows: Sequence[Sequence]) -> DataFrame:
     """A typed table of literal rows; values are cast to the column types on store.
 
     Rows are first taken as given (doubles stay doubles), then every column
     is cast to its declared type, so 3.5 stored in an integer column is 3.
     """
-    loose = T.StructType(
-        [T.StructField(f.name, T.DoubleType() if isinstance(f.dataType, T.IntegralType) else f.dataType) for f in schema]
-    )
-    raw = spark.createDataFrame([tuple(r) for r in rows], loose)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    def loose(t: T.DataType) -> T.DataType:
+        if isinstance(t, T.IntegralType):
+            return T.DoubleType()
+        if isinstance(t, (T.VarcharType, T.CharType)):
+            return T.StringType()
+        return t
+
+    raw = spark.createDataFrame([tuple(r) for r in rows], T.StructType([T.StructField(f.name, loose(f.dataType)) for f in schema]))
+    return insert_rows(raw, schema)

@@ -6,12 +6,17 @@ import pytest
 
 from compare import diff_multisets, duck_connection, rows_of_duck, rows_of_spark
 from conftest import scale_folder
-from periodscope.plans import jobs
+from periodscope.plans import blocks, jobs
 from periodscope.reference_sql import available, reference_sql
 
 # Jobs whose reference statement is another job's (same rows by definition).
 ALIASES = {"streaming_award_totals": "award_leaderboard", "pivot_study_run": "award_growth_by_region"}
-NAMES = [n for n in available() if hasattr(jobs, n)] + sorted(ALIASES)
+
+def job_of(name: str):
+    return getattr(jobs, name, None) or getattr(blocks, name)
+
+
+NAMES = [n for n in available() if hasattr(jobs, n) or hasattr(blocks, n)] + sorted(ALIASES)
 SCALES = ("sf0.01", "odd")
 
 _connections: dict[str, object] = {}
@@ -27,11 +32,11 @@ def _duck(folder: str):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference(spark, name, scale):
     folder = scale_folder(scale)
-    result = getattr(jobs, name)(spark, folder)
+    result = job_of(name)(spark, folder)
     columns, expected = rows_of_duck(_duck(folder), reference_sql(ALIASES.get(name, name)))
     assert list(result.columns) == list(columns)
     assert diff_multisets(rows_of_spark(result), expected) is None
 
 
 def test_every_statement_has_a_job():
-    assert all(hasattr(jobs, n) for n in available())
+    assert all(hasattr(jobs, n) or hasattr(blocks, n) for n in available())
