@@ -120,9 +120,11 @@ def group_count_distinct(df: DataFrame, keys: Sequence[str], column: str, sum_of
     return df.groupBy(*keys).agg(*aggs)
 
 
-def conditional_sum(df: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column], value: str | Column = F.lit(1)) -> DataFrame:
-    """One sum per named condition (a hand-written pivot)."""
-    v = col_of(value)
+def conditional_sum(
+    df: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column], value: str | Column | None = None
+) -> DataFrame:
+    """One sum per named condition (a hand-written pivot); counts rows when no ``value`` is given."""
+    v = F.lit(1) if value is None else col_of(value)
     return df.groupBy(*keys).agg(
         *[F.sum(F.when(cond, v).otherwise(F.lit(0))).alias(name) for name, cond in conditions.items()]
     )

@@ -20,7 +20,7 @@ from periodscope.plans import run
 from periodscope.plans.study import Study
 from periodscope.session import fresh_home, table_home
 from periodscope.sources import entry_files
-from periodscope.sources.sinks import replace_table
+from periodscope.sources import sinks
 from periodscope.sources.tables import read_table, table_path
 from periodscope.spec import DEFAULT_SPEC
 from periodscope.streaming import aggregates, common, dedupe, ingest
@@ -35,12 +35,12 @@ def _study(spark: SparkSession, folder: str, merge_bloc: bool = True) -> Study:
 
 def clean_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Store the studied editions' rows and seven columns; return the stored table."""
-    return replace_table(_study(spark, folder).clean, f"{table_home(spark, 'study', folder)}/clean_entries")
+    return sinks.replace_table(_study(spark, folder).clean, f"{table_home(spark, 'study', folder)}/clean_entries")
 
 
 def enrich_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts (regions, bloc label, medal flags); return the stored table."""
-    return replace_table(_study(spark, folder).facts, f"{table_home(spark, 'study', folder)}/facts")
+    return sinks.replace_table(_study(spark, folder).facts, f"{table_home(spark, 'study', folder)}/facts")
 
 
 def entry_awards(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,12 +52,12 @@ def load_committee_lookup(spark: SparkSession, folder: str) -> DataFrame:
     lookup = read_table(spark, folder, "committees").select(
         *[F.col(c).cast("string").alias(c) for c in ("code", "region", "notes")]
     )
-    return replace_table(lookup, f"{table_home(spark, 'study', folder)}/committee_lookup")
+    return sinks.replace_table(lookup, f"{table_home(spark, 'study', folder)}/committee_lookup")
 
 
 def load_team_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Store the curated team sizes as an integer table."""
-    return replace_table(_study(spark, folder).team_sizes, f"{table_home(spark, 'study', folder)}/team_sizes")
+    return sinks.replace_table(_study(spark, folder).team_sizes, f"{table_home(spark, 'study', folder)}/team_sizes")
 
 
 # Descriptive reports ---------------------------------------------------------
@@ -324,14 +324,14 @@ def ingest_entry_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every delivered line; store parsed rows and quarantined lines; return the parsed rows."""
     parsed, quarantined = entry_files.parse_entry_lines(read_table(spark, folder, "entry_lines"))
     home = table_home(spark, "ingest", folder)
-    replace_table(quarantined, f"{home}/quarantine")
-    return replace_table(parsed, f"{home}/entries")
+    sinks.replace_table(quarantined, f"{home}/quarantine")
+    return sinks.replace_table(parsed, f"{home}/entries")
 
 
 def quarantined_entry_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the delivered data lines that fail validation, with a reason."""
     _, quarantined = entry_files.parse_entry_lines(read_table(spark, folder, "entry_lines"))
-    return replace_table(quarantined, f"{table_home(spark, 'ingest', folder)}/quarantine")
+    return sinks.replace_table(quarantined, f"{table_home(spark, 'ingest', folder)}/quarantine")
 
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:

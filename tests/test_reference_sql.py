@@ -12,11 +12,17 @@ from periodscope.reference_sql import available, reference_sql
 # Jobs whose reference statement is another job's (same rows by definition).
 ALIASES = {"streaming_award_totals": "award_leaderboard", "pivot_study_run": "award_growth_by_region"}
 
+
 def job_of(name: str):
-    return getattr(jobs, name, None) or getattr(blocks, name)
+    """The job named ``name``, defined in one of the two job modules."""
+    for module in (jobs, blocks):
+        fn = getattr(module, name, None)
+        if fn is not None and getattr(fn, "__module__", "") == module.__name__:
+            return fn
+    return None
 
 
-NAMES = [n for n in available() if hasattr(jobs, n) or hasattr(blocks, n)] + sorted(ALIASES)
+NAMES = [n for n in available() if job_of(n) is not None] + sorted(ALIASES)
 SCALES = ("sf0.01", "odd")
 
 _connections: dict[str, object] = {}
@@ -39,4 +45,4 @@ def test_matches_reference(spark, name, scale):
 
 
 def test_every_statement_has_a_job():
-    assert all(hasattr(jobs, n) or hasattr(blocks, n) for n in available())
+    assert all(job_of(n) is not None for n in available())
