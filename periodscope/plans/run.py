@@ -10,6 +10,8 @@ mixture or duplicates.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from periodscope.operators import growth, rankings, stats, teams
@@ -21,7 +23,9 @@ from periodscope.sources.tables import StudyTables
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
 
-def run_study(spark: SparkSession, folder: str, out: str, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+def run_study(
+    spark: SparkSession, folder: str, out: str, spec: StudySpec = DEFAULT_SPEC, parallel_reports: int = 4
+) -> DataFrame:
     """Run the study over the tables in ``folder``; store results in ``out``; return the growth ranking."""
     tables = StudyTables.load(spark, folder)
     base = Study(tables, spec)
@@ -74,7 +78,11 @@ def run_study(spark: SparkSession, folder: str, out: str, spec: StudySpec = DEFA
         ),
         "team_adjusted_counts": teams.team_adjusted_counts(panel, sizes, spec),
     }
-    for name, df in reports.items():
-        store(name, df)
-    ranking = store("award_growth_by_region", growth.award_growth(rates, ("region",), spec))
+    reports["award_growth_by_region"] = growth.award_growth(rates, ("region",), spec)
+    # The reports only read stored stages, so they are independent jobs; submitting them from a
+    # few threads lets the scheduler run them side by side instead of one small job at a time.
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        for future in [pool.submit(store, name, df) for name, df in reports.items()]:
+            future.result()
+    ranking = spark.read.parquet(f"{out}/award_growth_by_region")
     return ranking.orderBy(ranking.growth.desc(), ranking.region.asc_nulls_last())

@@ -10,7 +10,11 @@ from periodscope.plans import blocks, jobs
 from periodscope.reference_sql import available, reference_sql
 
 # Jobs whose reference statement is another job's (same rows by definition).
-ALIASES = {"streaming_award_totals": "award_leaderboard", "pivot_study_run": "award_growth_by_region"}
+ALIASES = {
+    "streaming_award_totals": "award_leaderboard",
+    "pivot_study_run": "award_growth_by_region",
+    "incremental_entry_ingest": "ingest_entry_files",
+}
 
 
 def job_of(name: str):
