@@ -129,22 +129,43 @@ def awards_by_category(panel: DataFrame) -> DataFrame:
     )
 
 
-def growth_scorecard(award: DataFrame, participation: DataFrame) -> DataFrame:
+def region_scores(sized: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Award growth and participation growth per region from one aggregate of the sized panel.
+
+    Equal to ``award_growth`` over the rates beside ``participation_growth``
+    over the averages, but both sums are taken in the same pass.
+    """
+    rows = sized.select(
+        "region",
+        safe_div("awards_pre", "entries_pre").alias("rate_pre"),
+        safe_div("awards_pivot", "entries_pivot").alias("rate_pivot"),
+        safe_div("awards_post", "entries_post").alias("rate_post"),
+        (F.col("entries_pre").cast("double") / F.lit(float(spec.n_pre))).alias("avg_pre"),
+        F.col("entries_pivot").cast("bigint").alias("entries_pivot"),
+        (F.col("entries_post").cast("double") / F.lit(float(spec.n_post))).alias("avg_post"),
+    )
+    base = blend("avg_pre", "entries_pivot", spec.w_pre, spec.w_pivot) + F.lit(spec.entry_epsilon)
+    sums = rows.groupBy("region").agg(
+        F.sum("rate_pre").alias("s_pre"),
+        F.sum("rate_pivot").alias("s_pivot"),
+        F.sum("rate_post").alias("s_post"),
+        F.sum(F.col("avg_post") / base).alias("participation_growth"),
+    )
+    return sums.select(
+        "region",
+        (F.col("s_post") - blend("s_pre", "s_pivot", spec.w_pre, spec.w_pivot)).alias("award_growth"),
+        "participation_growth",
+    )
+
+
+def growth_scorecard(scores: DataFrame) -> DataFrame:
     """Award and participation growth per region with competition ranks.
 
-    ``rank`` gives ``1 + number of strictly larger values``.  The frames are
+    ``rank`` gives ``1 + number of strictly larger values``.  The input has
     one row per region, a bounded dimension, so the ordered windows run over
     a table of at most a few hundred rows.
     """
-    joined = award.select("region", F.col("growth").alias("award_growth")).join(
-        participation.select(F.col("region").alias("p_region"), F.col("growth").alias("participation_growth")),
-        F.col("region").eqNullSafe(F.col("p_region")),
-        "full",
-    )
-    joined = joined.select(
-        F.coalesce("region", "p_region").alias("region"), "award_growth", "participation_growth"
-    )
-    return joined.select(
+    return scores.select(
         "region",
         "award_growth",
         F.rank().over(Window.orderBy(F.col("award_growth").desc_nulls_last())).cast("int").alias("award_rank"),
@@ -155,6 +176,23 @@ def growth_scorecard(award: DataFrame, participation: DataFrame) -> DataFrame:
     ).orderBy("award_rank", F.col("region").asc_nulls_last())
 
 
+def award_and_relative_growth(rates: DataFrame, keys: Sequence[str] = ("region",), spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """``award_growth`` and ``relative_growth`` per group from one aggregate."""
+    sums = rates.groupBy(*keys).agg(
+        F.sum("rate_pre").alias("s_pre"),
+        F.sum("rate_pivot").alias("s_pivot"),
+        F.sum("rate_post").alias("s_post"),
+        F.sum(relative_growth_term(spec)).alias("relative_growth"),
+    )
+    return sums.select(
+        *keys,
+        (F.col("s_pre") + F.col("s_pivot")).alias("pre_score"),
+        F.col("s_post").alias("post_score"),
+        (F.col("s_post") - blend("s_pre", "s_pivot", spec.w_pre, spec.w_pivot)).alias("growth"),
+        "relative_growth",
+    ).orderBy(F.col("growth").desc(), *[F.col(k).asc_nulls_last() for k in keys])
+
+
 def category_leaders(by_category: DataFrame) -> DataFrame:
     """Per category, the region(s) with the largest growth, ties all kept.
 

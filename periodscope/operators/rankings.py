@@ -6,7 +6,7 @@ a hot region collapses to one partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodscope.operators.prepare import attach_regions, awards_col, medal_flags, region_lookup
@@ -26,20 +26,21 @@ def award_leaderboard(facts: DataFrame) -> DataFrame:
 def top_regions_by_year(facts: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """Yearly awards of the ``top_n`` leaderboard regions, years without awards included.
 
-    The leaders are a top-k (``TakeOrderedAndProject``) with a deterministic
-    tie-break: total descending, then region ascending with NULL last.  The
-    NULL region may take a slot but matches no fact row in the semi join.
+    The facts are aggregated once per (region, year).  A region's leaderboard
+    total is the window sum of its yearly rows (regions without an award
+    take no rank), and regions are ranked by total descending, then region
+    ascending with NULL last, so ties are broken deterministically.  The NULL
+    region may take a slot but yields no rows.  The ranking window orders the
+    (region, year) aggregate, which is bounded by regions x years however
+    large the facts are; the facts themselves are read once.
     """
-    leaders = (
-        award_leaderboard(facts)
-        .orderBy(F.col("total_awards").desc(), F.col("region").asc_nulls_last())
-        .limit(spec.top_n)
-        .select("region")
-    )
-    kept = facts.join(F.broadcast(leaders), "region", "left_semi")
+    yearly = facts.groupBy("region", "year").agg(F.sum(awards_col()).cast("bigint").alias("total_awards"))
+    with_total = yearly.withColumn("region_total", F.sum("total_awards").over(Window.partitionBy("region")))
+    order = Window.orderBy(F.col("region_total").desc(), F.col("region").asc_nulls_last())
+    ranked = with_total.withColumn("place", F.dense_rank().over(order))
     return (
-        kept.groupBy("region", "year")
-        .agg(F.sum(awards_col()).cast("bigint").alias("total_awards"))
+        ranked.where((F.col("region_total") > 0) & (F.col("place") <= spec.top_n) & F.col("region").isNotNull())
+        .select("region", "year", "total_awards")
         .orderBy(F.col("region").asc(), F.col("year").asc_nulls_first())
     )
 

@@ -94,10 +94,11 @@ def semi_join(df: DataFrame, sub: DataFrame, key: str) -> DataFrame:
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach every column of a one-row aggregate to each row of ``df``.
 
-    The aggregate enters as scalar subqueries, evaluated once and inlined,
-    so no join (and no nested-loop plan) is needed.
+    The aggregate enters as one scalar subquery of a struct, evaluated once
+    and inlined, so no join (and no nested-loop plan) is needed.
     """
-    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
+    packed = one_row.select(F.struct(*one_row.columns).alias("scalars")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in one_row.columns])
 
 
 # Aggregates ------------------------------------------------------------------

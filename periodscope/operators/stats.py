@@ -57,16 +57,15 @@ def log_log_points(periods: DataFrame) -> DataFrame:
 def centered_sum_ratio(points: DataFrame) -> DataFrame:
     """Summed deviations from the mean of log awards over those of log entries.
 
-    Deviations from a mean sum to zero, so both sums are rounding noise.  The
-    means enter as scalar subqueries (no join); the slope is NULL whenever
-    ``|denominator| <= 1e-9 * rows``.
+    Deviations from a mean sum to zero, so both sums are rounding noise.
+    Each is computed in the same single aggregate as ``sum(v) - count(v) *
+    avg(v)``, which equals the summed deviations, so the points are read once.
+    The slope is NULL whenever ``|denominator| <= 1e-9 * rows``.
     """
-    means = points.agg(F.avg("log_awards").alias("mean_y"), F.avg("log_entries").alias("mean_x"))
-    mean_y = means.select("mean_y").scalar()
-    mean_x = means.select("mean_x").scalar()
+    y, x = F.col("log_awards"), F.col("log_entries")
     sums = points.agg(
-        F.sum(F.col("log_awards") - mean_y).alias("numerator"),
-        F.sum(F.col("log_entries") - mean_x).alias("denominator"),
+        (F.sum(y) - F.count(y) * F.avg(y)).alias("numerator"),
+        (F.sum(x) - F.count(x) * F.avg(x)).alias("denominator"),
         F.count(F.lit(1)).alias("n"),
     )
     slope = F.when(

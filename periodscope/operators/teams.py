@@ -17,6 +17,11 @@ from periodscope.sources.sinks import insert_rows
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
 
+def gold_counts(facts: DataFrame) -> DataFrame:
+    """Golds per (category, event, year), NULLs being values."""
+    return facts.groupBy("category", "event", "year").agg(F.sum("gold").alias("golds"))
+
+
 def detect_team_events(
     facts: DataFrame, spec: StudySpec = DEFAULT_SPEC, exclude: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -26,8 +31,7 @@ def detect_team_events(
     known to be such false positives.
     """
     hits = (
-        facts.groupBy("category", "event", "year")
-        .agg(F.sum("gold").alias("golds"))
+        gold_counts(facts)
         .where(F.col("golds") > spec.team_gold_threshold)
         .select("event")
         .distinct()
@@ -98,26 +102,27 @@ def team_adjusted_counts(panel: DataFrame, sizes: DataFrame, spec: StudySpec = D
     )
 
 
-def team_event_audit(detected: DataFrame, sizes: DataFrame, facts: DataFrame) -> DataFrame:
+def team_event_audit(facts: DataFrame, sizes: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """Detected team events against the curated sizes.
 
     One row per non-NULL event that is detected or listed: whether it was
     detected, its distinct listed sizes ascending (empty when unlisted) and
-    whether it occurs in the facts.  All inputs are reduced to one row per
-    event before they meet.
+    whether it occurs in the facts.  Detection and presence both come from
+    one (category, event, year) aggregate of the facts, so the facts are read
+    once; every input is reduced to one row per event before they meet.
     """
-    found = detected.where(F.col("event").isNotNull()).select("event", F.lit(True).alias("detected"))
+    groups = gold_counts(facts).where(F.col("event").isNotNull())
+    per_event = groups.groupBy("event").agg(
+        F.max(F.col("golds") > spec.team_gold_threshold).alias("detected"), F.lit(True).alias("in_facts")
+    )
     listed = (
         sizes.where(F.col("event").isNotNull())
         .groupBy("event")
         .agg(F.array_sort(F.collect_set("team_size")).alias("sizes"))
     )
-    seen = facts.where(F.col("event").isNotNull()).select("event").distinct().withColumn("in_facts", F.lit(True))
-    keys = found.select("event").unionByName(listed.select("event")).distinct()
     return (
-        keys.join(found, "event", "left")
-        .join(listed, "event", "left")
-        .join(seen, "event", "left")
+        per_event.join(listed, "event", "full")
+        .where(F.coalesce("detected", F.lit(False)) | F.col("sizes").isNotNull())
         .select(
             "event",
             F.coalesce("detected", F.lit(False)).alias("detected"),

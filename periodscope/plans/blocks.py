@@ -202,12 +202,11 @@ def global_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pearson_corr(spark: SparkSession, folder: str) -> DataFrame:
-    """Correlations of awards with entries, and of their logs, over the period aggregates."""
+    """Correlations of awards with entries, and of their logs, over the period aggregates in one pass."""
     periods = _study(spark, folder).periods
-    points = stats.log_log_points(periods)
-    return periods.agg(X.guarded_corr("awards", "entries").alias("corr_awards_entries")).select(
-        "corr_awards_entries",
-        points.agg(X.guarded_corr("log_awards", "log_entries")).scalar().alias("corr_log_awards_log_entries"),
+    return periods.agg(
+        X.guarded_corr("awards", "entries").alias("corr_awards_entries"),
+        X.guarded_corr(X.natural_log("awards"), X.natural_log("entries")).alias("corr_log_awards_log_entries"),
     )
 
 

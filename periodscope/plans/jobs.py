@@ -147,7 +147,7 @@ def team_adjusted_growth_by_region(spark: SparkSession, folder: str) -> DataFram
 
 def team_event_audit(spark: SparkSession, folder: str) -> DataFrame:
     s = _study(spark, folder)
-    return teams.team_event_audit(teams.detect_team_events(s.facts, s.spec), s.team_sizes, s.facts)
+    return teams.team_event_audit(s.facts, s.team_sizes, s.spec)
 
 
 # Period comparison -------------------------------------------------------------
@@ -228,9 +228,7 @@ def participation_shift(spark: SparkSession, folder: str) -> DataFrame:
 
 def growth_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     s = _study(spark, folder)
-    return growth.growth_scorecard(
-        growth.award_growth(s.rates, ("region",), s.spec), growth.participation_growth(s.averages, s.spec)
-    )
+    return growth.growth_scorecard(growth.region_scores(s.sized, s.spec))
 
 
 def bloc_awards_before_after(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,11 +255,7 @@ def bloc_member_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Growth of each bloc member balanced on its own, before the bloc label is applied."""
     s = _study(spark, folder, merge_bloc=False)
     rates = keep_regions(s.rates, s.bloc_members, "member_region")
-    scores = growth.award_growth(rates, ("region",), s.spec)
-    relative = growth.relative_growth(rates, ("region",), s.spec).withColumnRenamed("growth", "relative_growth")
-    return scores.join(relative, "region").select(
-        "region", "pre_score", "post_score", "growth", "relative_growth"
-    ).orderBy(F.col("growth").desc(), "region")
+    return growth.award_and_relative_growth(rates, ("region",), s.spec)
 
 
 def pivot_sweep_growth(spark: SparkSession, folder: str) -> DataFrame:
