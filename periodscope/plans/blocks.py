@@ -40,16 +40,16 @@ def _awards() -> F.Column:
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Write the entries as CSV, then read them back inferring column types."""
     path = f"{table_home(spark, 'csv', folder)}/entries_csv"
-    csv.write_csv(read_table(spark, folder, "entries"), path, null_value="")
-    back = csv.csv_scan_inferred(spark, path, null_value=None)
+    csv.write_csv(read_table(spark, folder, "entries"), path, null_value=csv.ROUND_TRIP_NULL)
+    back = csv.csv_scan_inferred(spark, path, null_value=csv.ROUND_TRIP_NULL)
     return back.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
 
 
 def csv_scan_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Write the committee lookup as CSV, then read it back with every column a string."""
     path = f"{table_home(spark, 'csv', folder)}/committees_csv"
-    csv.write_csv(read_table(spark, folder, "committees"), path, null_value="")
-    return csv.csv_scan_strings(spark, path)
+    csv.write_csv(read_table(spark, folder, "committees"), path, null_value=csv.ROUND_TRIP_NULL)
+    return csv.csv_scan_strings(spark, path, null_value=csv.ROUND_TRIP_NULL)
 
 
 def temp_view(spark: SparkSession, folder: str) -> DataFrame:

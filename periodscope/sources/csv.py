@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Null marker for files this library writes and reads back: the NA of the
+# delivery files cannot be used, because "NA" is also a real outcome value,
+# and an empty field would be confused with an empty string.
+ROUND_TRIP_NULL = "\\N"
+
 
 def _reader(spark: SparkSession, sep: str, header: bool, null_value: str | None):
     reader = (

@@ -73,5 +73,7 @@ def insert_values(spark: SparkSession, schema: T.StructType, rows: Sequence[Sequ
             return T.StringType()
         return t
 
-    raw = spark.createDataFrame([tuple(r) for r in rows], T.StructType([T.StructField(f.name, loose(f.dataType)) for f in schema]))
+    integral = [isinstance(f.dataType, T.IntegralType) for f in schema]
+    values = [tuple(float(v) if whole and v is not None else v for v, whole in zip(r, integral)) for r in rows]
+    raw = spark.createDataFrame(values, T.StructType([T.StructField(f.name, loose(f.dataType)) for f in schema]))
     return insert_rows(raw, schema)
