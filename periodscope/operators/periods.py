@@ -160,6 +160,27 @@ def balanced_panel_by_join(periods: DataFrame, by: Sequence[str] = ()) -> DataFr
     return joined.select(*by, "region", "category", "event", *PANEL_COUNTS)
 
 
+def panel_gaps(periods: DataFrame) -> DataFrame:
+    """The (region, event) pairs the balanced panel drops, with the periods they appear in.
+
+    One row per pair with non-NULL region and event that has rows in some
+    period but not in all three: ``in_pre``, ``in_pivot``, ``in_post`` and
+    its total entry rows.  New events, discontinued events and newcomers
+    show up here instead of silently vanishing from the growth scores.
+    """
+    present = (
+        periods.where(F.col("region").isNotNull() & F.col("event").isNotNull())
+        .groupBy("region", "event")
+        .agg(
+            *[F.max(F.col("period") == F.lit(p)).alias(f"in_{p}") for p in PERIODS],
+            F.sum("entries").cast("bigint").alias("entries"),
+        )
+    )
+    return present.where(~(F.col("in_pre") & F.col("in_pivot") & F.col("in_post"))).orderBy(
+        F.col("entries").desc(), "region", "event"
+    )
+
+
 def sized_panel(panel: DataFrame, sizes: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """Panel rows paired with every distinct listed size of their event, or the default size.
 

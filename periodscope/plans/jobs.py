@@ -161,6 +161,11 @@ def balanced_panel(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder).panel
 
 
+def region_event_panel_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """(region, event) pairs missing from at least one period, which the balanced panel leaves out."""
+    return P.panel_gaps(_study(spark, folder).periods)
+
+
 def award_rates(spark: SparkSession, folder: str) -> DataFrame:
     return _study(spark, folder).rates
 
