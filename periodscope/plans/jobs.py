@@ -9,6 +9,7 @@ the input folder, so a rerun over the same input replaces it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -320,11 +321,19 @@ def squad_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_entry_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse every delivered line; store parsed rows and quarantined lines; return the parsed rows."""
-    parsed, quarantined = entry_files.parse_entry_lines(read_table(spark, folder, "entry_lines"))
-    home = table_home(spark, "ingest", folder)
-    sinks.replace_table(quarantined, f"{home}/quarantine")
-    return sinks.replace_table(parsed, f"{home}/entries")
+    """Parse every delivered line; store parsed rows and quarantined lines; return the parsed rows.
+
+    The lines are checked once and kept (memory, spilling to disk) while both
+    outputs are written from them.
+    """
+    checked = entry_files.check_lines(read_table(spark, folder, "entry_lines")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed, quarantined = entry_files.split_checked(checked)
+        home = table_home(spark, "ingest", folder)
+        sinks.replace_table(quarantined, f"{home}/quarantine")
+        return sinks.replace_table(parsed, f"{home}/entries")
+    finally:
+        checked.unpersist()
 
 
 def quarantined_entry_lines(spark: SparkSession, folder: str) -> DataFrame:

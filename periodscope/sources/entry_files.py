@@ -74,7 +74,7 @@ def _quote_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their field values and the first rule they fail (NULL when valid).
 
     The costly expressions (the grammar match, the split, the unquoting)
@@ -106,16 +106,9 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     return split.withColumn("reason", reason)
 
 
-def parse_entry_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split delivered lines into (parsed entry rows, quarantined lines).
-
-    Parsed rows carry the fifteen layout columns typed as in ``entries``
-    plus ``file_name``, ``line_no`` and ``received_at``.  Quarantined lines
-    carry ``file_name``, ``line_no``, the stored ``line``, ``received_at``
-    and ``reason``.  Every data line lands in exactly one of the two.
-    """
-    split = _split_lines(lines)
-    good = split.where(F.col("reason").isNull())
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed entry rows and quarantined lines from the output of ``check_lines``."""
+    good = checked.where(F.col("reason").isNull())
     typed = []
     for i, name in enumerate(ENTRY_FILE_COLUMNS):
         v = F.col("vals")[i]
@@ -125,12 +118,25 @@ def parse_entry_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             v = v.cast("double")
         typed.append(v.alias(name))
     parsed = good.select(*typed, "file_name", F.col("line_no").cast("bigint").alias("line_no"), "received_at")
-    quarantined = split.where(F.col("reason").isNotNull()).select(
+    quarantined = checked.where(F.col("reason").isNotNull()).select(
         "file_name", F.col("line_no").cast("bigint").alias("line_no"), "line", "received_at", "reason"
     )
     return parsed, quarantined
 
 
+def parse_entry_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split delivered lines into (parsed entry rows, quarantined lines).
+
+    Parsed rows carry the fifteen layout columns typed as in ``entries``
+    plus ``file_name``, ``line_no`` and ``received_at``.  Quarantined lines
+    carry ``file_name``, ``line_no``, the stored ``line``, ``received_at``
+    and ``reason``.  Every data line lands in exactly one of the two.  To
+    write both outputs from one parse, persist ``check_lines(lines)`` and
+    pass it to ``split_checked``.
+    """
+    return split_checked(check_lines(lines))
+
+
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """Per file: line count, delivery time and an order-aware content fingerprint."""
     h64 = F.xxhash64(F.col("line_no"), F.col("line")).cast("decimal(38,0)")

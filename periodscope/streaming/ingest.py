@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from periodscope.sources.entry_files import parse_entry_lines
+from periodscope.sources.entry_files import check_lines, split_checked
 from periodscope.streaming.common import overwrite_batch, run_until_caught_up
 
 
@@ -23,13 +23,13 @@ def ingest_lines(lines: DataFrame, entries_out: str, quarantine_out: str, checkp
     """Start the ingestion stream; with ``available_now`` wait until all present lines are done."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        checked = check_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            parsed, quarantined = parse_entry_lines(kept)
+            parsed, quarantined = split_checked(checked)
             overwrite_batch(parsed, entries_out, batch_id)
             overwrite_batch(quarantined, quarantine_out, batch_id)
         finally:
-            kept.unpersist()
+            checked.unpersist()
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
