@@ -129,7 +129,7 @@ def duplicate_entry_rows(entries: DataFrame) -> DataFrame:
 def late_entry_report(entries: DataFrame) -> DataFrame:
     """Rows per edition loaded on or after 1 January of the year after the edition's year."""
     year = F.substring("edition", 1, 4).try_cast("int")
-    cutoff = F.make_timestamp_ntz(year + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    cutoff = F.try_make_timestamp_ntz(year + 1, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     return (
         entries.where(F.col("edition").isNotNull())
         .groupBy("edition")

@@ -153,3 +153,17 @@ def test_study_rerun_replaces_outputs(spark, scratch):
     assert diff_multisets(first, second) is None
     assert spark.read.parquet(f"{scratch}/award_rates").count() == rates_before
     assert spark.read.parquet(f"{scratch}/enrich_entries").count() == Study.from_folder(spark, folder).facts.count()
+
+
+def test_late_report_tolerates_odd_editions(spark):
+    import datetime as dt
+
+    from periodscope.operators.quality import late_entry_report
+
+    # Made-up editions: a year with no following year, a non-numeric year and two ordinary ones.
+    rows = [
+        (1, "A", "M", None, None, None, None, "X", edition, None, "Winter", "C", None, None, None, dt.datetime(2000, 1, 1))
+        for edition in ("9999 Winter", "abcd Winter", "1999 Winter", "1998 Winter")
+    ]
+    got = {r.edition: r.late_entries for r in late_entry_report(spark.createDataFrame(rows, ENTRIES_SCHEMA)).collect()}
+    assert got == {"9999 Winter": 0, "abcd Winter": 0, "1999 Winter": 1, "1998 Winter": 1}
