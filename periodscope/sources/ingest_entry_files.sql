@@ -12,7 +12,7 @@ shaped AS (
 fields AS (
   SELECT file_name, line_no, received_at,
          list_transform(
-           regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^",]*)', 1),
+           regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^",]*)', 1),
            lambda f: nullif(CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END, 'NA')
          ) AS v
   FROM shaped

@@ -138,3 +138,37 @@ def test_fingerprint_collisions_are_resolved_exactly(spark, monkeypatch):
     found = {r.file_name: (r.original_file, r.lines) for r in entry_files.redelivered_files(rows_of(spark, rows)).collect()}
     assert found == brute.redeliveries(rows)
     assert found == {"again.csv": ("first.csv", 4), "bom_again.csv": ("bom.csv", 4)}
+
+
+def _duck_lines(rows):
+    import pandas as pd
+
+    con = duckdb.connect()
+    con.register("entry_lines", pd.DataFrame(rows, columns=["file_name", "line_no", "line", "received_at"]))
+    return con
+
+
+def test_statements_agree_on_odd_lines(spark):
+    from compare import diff_multisets, rows_of_duck, rows_of_spark
+    from periodscope.reference_sql import reference_sql
+
+    con = _duck_lines(ODD_LINES)
+    parsed, quarantined = parse_entry_lines(rows_of(spark, ODD_LINES))
+    for name, df in (("ingest_entry_files", parsed), ("quarantined_entry_lines", quarantined)):
+        columns, expected = rows_of_duck(con, reference_sql(name))
+        assert list(df.columns) == list(columns)
+        assert diff_multisets(rows_of_spark(df), expected) is None
+
+
+def test_redelivery_statement_agrees(spark):
+    from compare import diff_multisets, rows_of_duck, rows_of_spark
+    from periodscope.reference_sql import reference_sql
+
+    body = [ENTRY_FILE_HEADER, GOOD, "", GOOD + "\r"]
+    rows = []
+    for name, at, content in [("first.csv", T0, body), ("again.csv", T1, body), ("b.csv", T0, body), ("x.csv", T1, body[:3])]:
+        rows.extend((name, i + 1, line, at) for i, line in enumerate(content))
+    columns, expected = rows_of_duck(_duck_lines(rows), reference_sql("redelivered_files"))
+    got = redelivered_files(rows_of(spark, rows))
+    assert list(got.columns) == list(columns)
+    assert diff_multisets(rows_of_spark(got), expected) is None and len(expected) == 2
