@@ -167,3 +167,19 @@ def test_late_report_tolerates_odd_editions(spark):
     ]
     got = {r.edition: r.late_entries for r in late_entry_report(spark.createDataFrame(rows, ENTRIES_SCHEMA)).collect()}
     assert got == {"9999 Winter": 0, "abcd Winter": 0, "1999 Winter": 1, "1998 Winter": 1}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_previews_are_rows_of_the_full_result(spark, scale):
+    from collections import Counter
+
+    from periodscope.plans import blocks
+
+    folder = scale_folder(scale)
+    for preview, full in (
+        (jobs.panel_preview(spark, folder), jobs.award_rates(spark, folder)),
+        (blocks.limit_preview(spark, folder), Study.from_folder(spark, folder).facts),
+    ):
+        shown, everything = Counter(map(tuple, preview.collect())), Counter(map(tuple, full.collect()))
+        assert sum(shown.values()) == min(10, sum(everything.values()))
+        assert all(everything[row] >= n for row, n in shown.items())
