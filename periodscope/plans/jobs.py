@@ -271,12 +271,7 @@ def pivot_sweep_growth(spark: SparkSession, folder: str) -> DataFrame:
     yearly rows, so the sweep costs one scan of the facts, not one per pivot.
     """
     s = _study(spark, folder)
-    sweep = P.sweep_period_aggregates(P.yearly_aggregates(s.facts), s.spec.sweep_pivots)
-    panel = P.balanced_panel(sweep, by=("pivot_year",))
-    rates = P.award_rates(P.sized_panel(panel, s.team_sizes, s.spec), by=("pivot_year",))
-    return growth.award_growth(rates, ("pivot_year", "region"), s.spec).select(
-        F.col("pivot_year").cast("int").alias("pivot_year"), "region", "pre_score", "post_score", "growth"
-    )
+    return run.sweep_growth(s.facts, s.team_sizes, s.spec)
 
 
 # Data quality ------------------------------------------------------------------

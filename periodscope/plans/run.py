@@ -13,8 +13,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from periodscope.operators import growth, rankings, stats, teams
+from periodscope.operators import growth, quality, rankings, stats, teams
 from periodscope.operators import periods as P
 from periodscope.operators.growth import keep_regions
 from periodscope.plans.study import Study
@@ -23,6 +24,25 @@ from periodscope.sources.tables import StudyTables
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
 
+def sweep_growth(facts: DataFrame, sizes: DataFrame, spec: StudySpec) -> DataFrame:
+    """Region growth with every inner studied year as the pivot, from one pass over the facts."""
+    sweep = P.sweep_period_aggregates(P.yearly_aggregates(facts), spec.sweep_pivots)
+    panel = P.balanced_panel(sweep, by=("pivot_year",))
+    rates = P.award_rates(P.sized_panel(panel, sizes, spec), by=("pivot_year",))
+    return growth.award_growth(rates, ("pivot_year", "region"), spec).select(
+        F.col("pivot_year").cast("int").alias("pivot_year"), "region", "pre_score", "post_score", "growth"
+    )
+
+
+def member_breakdown(tables: StudyTables, clean: DataFrame, sizes: DataFrame, spec: StudySpec) -> DataFrame:
+    """Growth of each bloc member balanced on its own, from the stored cleaned rows."""
+    own = Study(tables, spec, merge_bloc=False)
+    own.__dict__["clean"] = clean
+    own.__dict__["team_sizes"] = sizes
+    rates = keep_regions(own.rates, own.bloc_members, "member_region")
+    return growth.award_and_relative_growth(rates, ("region",), spec)
+
+
 def run_study(
     spark: SparkSession, folder: str, out: str, spec: StudySpec = DEFAULT_SPEC, parallel_reports: int = 4
 ) -> DataFrame:
@@ -77,6 +97,15 @@ def run_study(
             keep_regions(panel, stored.cohort_members, "member_region")
         ),
         "team_adjusted_counts": teams.team_adjusted_counts(panel, sizes, spec),
+        "team_adjusted_growth_by_region": growth.team_adjusted_growth(teams.team_adjusted_counts(panel, sizes, spec), spec),
+        "award_growth_deduped_sizes": growth.award_growth(P.award_rates(panel), ("region",), spec),
+        "relative_growth_all_regions": growth.relative_growth(rates, ("region",), spec),
+        "growth_scorecard": growth.growth_scorecard(growth.region_scores(sized, spec)),
+        "category_growth_leaders": growth.category_leaders(growth.award_growth(rates, ("region", "category"), spec)),
+        "log_log_regression_by_year": stats.log_log_regression_by_year(facts),
+        "region_year_summary": quality.region_year_summary(facts),
+        "pivot_sweep_growth": sweep_growth(facts, sizes, spec),
+        "bloc_member_breakdown": member_breakdown(tables, clean, sizes, spec),
     }
     reports["award_growth_by_region"] = growth.award_growth(rates, ("region",), spec)
     # The reports only read stored stages, so they are independent jobs; submitting them from a
