@@ -1,4 +1,4 @@
-"""Reports that judge and summarise the raw entries.
+"""Reports that assess and summarise the raw entries.
 
 Each report is one or two grouped aggregates over the raw table.  Reports
 on whole rows (repeats, nulls) group by all sixteen columns once, with

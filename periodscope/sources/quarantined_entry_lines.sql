@@ -18,7 +18,7 @@ fields AS (
          ) END AS v
   FROM shaped
 ),
-judged AS (
+checked AS (
   SELECT file_name, line_no, line, received_at,
          CASE
            WHEN quotes % 2 = 1 THEN 'unclosed quote'
@@ -37,4 +37,4 @@ judged AS (
          END AS reason
   FROM fields
 )
-SELECT file_name, CAST(line_no AS BIGINT) AS line_no, line, received_at, reason FROM judged WHERE reason IS NOT NULL
+SELECT file_name, CAST(line_no AS BIGINT) AS line_no, line, received_at, reason FROM checked WHERE reason IS NOT NULL

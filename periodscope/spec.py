@@ -3,7 +3,7 @@
 Every constant the analyses use lives in one frozen ``StudySpec`` so that a
 study can be rerun with other editions, another pivot year or other weights
 without touching operator code.  The defaults are the values of the original
-Winter Games study.
+study of the winter editions around 1988.
 """
 
 from __future__ import annotations
