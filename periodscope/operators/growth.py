@@ -13,13 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodscope.functions.expressions import blend, safe_div
+from periodscope.functions.expressions import blend, bounded_broadcast, safe_div
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
 
 def keep_regions(df: DataFrame, regions: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``region`` equals a value of ``regions[column]``."""
-    wanted = regions.select(F.col(column).alias("wanted_region")).distinct()
+    """Rows of ``df`` whose ``region`` equals a value of ``regions[column]``.
+
+    The region list is broadcast once its size is proven small, so even on
+    the facts (where one region may hold a third of the rows) the semi join
+    never shuffles rows by region.
+    """
+    wanted = bounded_broadcast(regions.select(F.col(column).alias("wanted_region")).distinct())
     return df.join(wanted, df.region == wanted.wanted_region, "left_semi")
 
 
