@@ -183,3 +183,20 @@ def test_previews_are_rows_of_the_full_result(spark, scale):
         shown, everything = Counter(map(tuple, preview.collect())), Counter(map(tuple, full.collect()))
         assert sum(shown.values()) == min(10, sum(everything.values()))
         assert all(everything[row] >= n for row, n in shown.items())
+
+
+def test_fact_joins_broadcast_without_automatic_broadcasts(spark):
+    folder = scale_folder("sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("award_leaderboard", "cohort_trend_corr"):
+            df = getattr(jobs, name)(spark, folder)
+            df.write.format("noop").mode("overwrite").save()
+            plan = plan_text(df).split("Initial Plan")[0]
+            # Every join whose subtree reads the entries must be a broadcast join.
+            for segment in plan.split("SortMergeJoin")[1:]:
+                branch = segment.split("\n+- ")[0]
+                assert "entries.parquet" not in branch
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
