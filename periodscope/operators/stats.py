@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodscope.functions.expressions import guarded_corr, natural_log
+from periodscope.functions.expressions import bounded_broadcast, guarded_corr, natural_log
 from periodscope.operators.growth import keep_regions
 from periodscope.operators.prepare import awards_col
 
@@ -97,6 +97,22 @@ def log_log_regression(points: DataFrame) -> DataFrame:
     return usable.agg(*ols_columns(F.col("log_entries"), F.col("log_awards")))
 
 
+def team_adjusted_log_log_regression(periods: DataFrame, sizes: DataFrame, default_size: int = 1) -> DataFrame:
+    """Least-squares fit of log team awards on log teams over the period aggregates.
+
+    Awards and entries of each period aggregate are divided by the event's
+    team size (the largest listed, or ``default_size``), so a team counts
+    once; points with awards above 0 are fitted as in ``log_log_regression``.
+    """
+    one = bounded_broadcast(sizes.groupBy("event").agg(F.max("team_size").alias("size")).withColumnRenamed("event", "sized_event"))
+    joined = periods.join(one, periods.event == one.sized_event, "left")
+    size = F.coalesce(F.col("size"), F.lit(default_size)).cast("double")
+    points = joined.where(F.col("awards") > 0).select(
+        F.ln(F.col("awards").cast("double") / size).alias("y"), F.ln(F.col("entries").cast("double") / size).alias("x")
+    )
+    return points.agg(*ols_columns(F.col("x"), F.col("y")))
+
+
 def log_log_regression_by_year(facts: DataFrame) -> DataFrame:
     """Per studied year, fit log awards on log entries across (region, year) groups."""
     groups = (

@@ -121,6 +121,12 @@ def log_log_regression(spark: SparkSession, folder: str) -> DataFrame:
     return stats.log_log_regression(stats.log_log_points(_study(spark, folder).periods))
 
 
+def team_adjusted_log_log_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-log fit with teams instead of athletes: counts divided by team size."""
+    s = _study(spark, folder)
+    return stats.team_adjusted_log_log_regression(s.periods, s.team_sizes, s.spec.default_team_size)
+
+
 def log_log_regression_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return stats.log_log_regression_by_year(_study(spark, folder).facts)
 
