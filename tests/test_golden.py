@@ -218,3 +218,21 @@ def test_constant_series_correlation_is_null(spark):
     assert df.agg(guarded_corr("x", "y")).first()[0] is None
     assert df.limit(1).agg(guarded_corr("x", "y")).first()[0] is None
     assert df.where(F.lit(False)).agg(guarded_corr("x", "y")).first()[0] is None
+
+
+def test_denominator_and_detection_options(study):
+    deduped = sorted(tuple(r) for r in teams.event_denominators(study.facts, study.team_sizes, dedupe_sizes=True).collect())
+    assert deduped == [("Pairs", 2), ("Puck", 22), ("Sprint", 1)]
+    kept = sorted(r.event for r in teams.detect_team_events(study.facts, exclude=("Pairs",)).collect())
+    assert kept == ["Puck"]
+
+
+def test_balanced_panel_forms_agree(study):
+    from compare import diff_multisets, rows_of_spark
+
+    assert diff_multisets(rows_of_spark(P.balanced_panel(study.periods)), rows_of_spark(P.balanced_panel_by_join(study.periods))) is None
+
+
+def test_panel_gaps(study):
+    gaps = {(r.region, r.event): (r.in_pre, r.in_pivot, r.in_post, r.entries) for r in P.panel_gaps(study.periods).collect()}
+    assert gaps == {("Birch", "Pairs"): (False, False, True, 2)}
