@@ -10,16 +10,17 @@ positions:
 * Every other word travels with its document and number to the task that owns
   the word, is encoded there once, and joins its document again.
 
-Texts are moved compressed.  Decoding looks every id up in the vocabulary, whose
+In the join a document is the list of its words' numbers, compressed.  Decoding looks every id up in the vocabulary, whose
 size the tokenizer fixes.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Iterator
-from itertools import chain
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -49,8 +50,8 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in found]
 
 
-def frequent_words(docs: DataFrame, table_words: int, sample: float) -> list[bytes]:
-    """The most frequent words of a sample of the documents, at most ``table_words``."""
+def frequent_words(docs: DataFrame, tokenizer_json: str, table_words: int, sample: float) -> pa.Table:
+    """``word`` and ``ids`` of the most frequent words of a sample of the documents, at most ``table_words``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,23 +59,27 @@ def frequent_words(docs: DataFrame, table_words: int, sample: float) -> list[byt
             counts = pa.array(words, pa.binary()).value_counts()
             yield pa.record_batch([counts.field("values"), counts.field("counts")], ["word", "n"])
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(tokenizer_json)
+        for batch in batches:
+            ids = pa.array(encode_words(tokenizer, batch.column(0).to_pylist()), pa.binary())
+            yield pa.record_batch([batch.column(0), ids], ["word", "ids"])
+
     sampled = docs.select(F.col("text").cast("string").cast("binary")).sample(sample, seed=7)
     top = sampled.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in top.orderBy(F.desc("n"), "word").limit(table_words).select("word").toLocalIterator()]
+    top = top.orderBy(F.desc("n"), "word").limit(table_words).select("word")
+    return top.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(encode, "word binary, ids binary").toArrow()
 
 
 class _Table:
-    """Broadcast word table and tokenizer, opened once in each Python worker."""
+    """Broadcast word table, opened once in each Python worker."""
 
     opened: dict[str, "_Table"] = {}
 
-    def __init__(self, definition: str, words: list[bytes]):
-        self.tokenizer = load_tokenizer(definition)
-        self.ids = {}
-        for i in range(0, len(words), 20_000):
-            part = words[i : i + 20_000]
-            self.ids.update(zip(part, encode_words(self.tokenizer, part)))
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+    def __init__(self, words: pa.Table, tokenizer: Tokenizer):
+        self.words = words
+        self.size = words.num_rows
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
         self.pieces = [""] * (max(vocabulary.values()) + 1)
         for piece, i in vocabulary.items():
             self.pieces[i] = piece
@@ -83,17 +88,52 @@ class _Table:
     def of(cls, shared) -> "_Table":
         key, definition, words = shared.value
         if key not in cls.opened:
-            cls.opened = {key: cls(definition, words.split(b"\n") if words else [])}
+            cls.opened = {key: cls(words, load_tokenizer(definition))}
         return cls.opened[key]
 
+    @cached_property
+    def places(self) -> dict[bytes, int]:
+        """Number of every word in the table."""
+        return {w: i for i, w in enumerate(self.words["word"].to_pylist())}
+
+    @cached_property
+    def ids(self) -> list[bytes]:
+        return self.words["ids"].to_pylist()
+
+    @cached_property
+    def texts(self) -> list[str]:
+        """What the ids of every word decode to."""
+        return [decode_ids(i, self.pieces) for i in self.ids]
+
+    def numbered(self, text: bytes) -> tuple[list[int], dict[bytes, int]]:
+        """Number of every word of a text, and the words that the table lacks with theirs, which follow the table's."""
+        words = words_of(text)
+        numbers = list(map(self.places.get, words))
+        new: dict[bytes, int] = {}
+        if None in numbers:
+            for i, n in enumerate(numbers):
+                if n is None:
+                    numbers[i] = new.setdefault(words[i], self.size + len(new))
+        return numbers, new
 
-def decode_ids(ids: memoryview, pieces: list[str]) -> str:
+
+def pack_numbers(numbers: list[int], squeeze) -> bytes:
+    """Numbers compressed byte plane by byte plane: the upper bytes of frequent words are all alike."""
+    return squeeze(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack_numbers(packed: bytes, expand) -> list[int]:
+    planes = np.frombuffer(expand(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().tolist()
+
+
+def decode_ids(ids: bytes, pieces: list[str]) -> str:
     """Pieces of the ids, separated by spaces: what the library returns for a tokenizer without a decoder."""
-    return " ".join(map(pieces.__getitem__, ids))
+    return " ".join(map(pieces.__getitem__, memoryview(ids).cast("I")))
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_json: str, table_words: int = 1 << 19, sample: float = 0.05
+    docs: DataFrame, tokenizer_json: str, table_words: int = 3 << 18, sample: float = 0.1
 ) -> DataFrame:
     """Token ids of every document and the text they decode to.
 
@@ -105,24 +145,19 @@ def encode_documents(
     and decode to the empty string.  Rows are returned as often as they come,
     with or without a doc_id.
     """
-    words = frequent_words(docs, table_words, sample)
-    packed = b"\n".join(words)
-    key = hashlib.sha256(tokenizer_json.encode() + packed).hexdigest()
-    shared = docs.sparkSession.sparkContext.broadcast((key, tokenizer_json, packed))
-    rows = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(F.col("text").cast("string")).alias("text_key"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
-    )
+    words = frequent_words(docs, tokenizer_json, table_words, sample)
+    shared = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, tokenizer_json, words))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(text).alias("text_key"), text.cast("binary").alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=3).compress
+        table, squeeze = _Table.of(shared), zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            texts = pa.array([squeeze(t.as_py()) for t in batch.column(2)], pa.binary())
-            yield pa.record_batch([batch.column(0), batch.column(1), texts], ["doc_id", "text_key", "packed"])
+            packed = [pack_numbers(table.numbered(t.as_py())[0], squeeze) for t in batch.column(2)]
+            yield pa.record_batch([*batch.columns[:2], pa.array(packed, pa.binary())], ["doc_id", "text_key", "packed"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Table.of(shared).ids
+        known = _Table.of(shared).places
         for batch in batches:
             doc, text_key, number, word = [], [], [], []
             for d, k, t in zip(*(c.to_pylist() for c in batch.columns)):
@@ -131,11 +166,11 @@ def encode_documents(
                 text_key += [k] * len(new)
                 number += range(len(new))
                 word += new
-            columns = [pa.array(doc, pa.int64()), pa.array(text_key, pa.int64()), pa.array(number, pa.int32())]
+            columns = [pa.array(doc, pa.int64()), pa.array(text_key, pa.int32()), pa.array(number, pa.int32())]
             yield pa.record_batch([*columns, pa.array(word, pa.binary())], ["doc_id", "text_key", "number", "word"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(shared.value[1])
+        tokenizer = load_tokenizer(tokenizer_json)
         last, last_ids = None, b""
         for batch in batches:
             column = batch.column(3).dictionary_encode()
@@ -144,42 +179,42 @@ def encode_documents(
             ids = [last_ids] * again + encode_words(tokenizer, distinct[again:])
             if distinct:
                 last, last_ids = distinct[-1], ids[-1]
-            out = pa.array(ids, pa.binary()).take(column.indices)
-            yield pa.record_batch([*batch.columns[:3], out], ["doc_id", "text_key", "number", "ids"])
+            numbered = [n.to_bytes(4, "little") + ids[i] for n, i in zip(batch.column(2).to_pylist(), column.indices.to_pylist())]
+            yield pa.record_batch([*batch.columns[:2], pa.array(numbered, pa.binary())], ["doc_id", "text_key", "numbered"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _Table.of(shared)
-        known, pieces, expand = table.ids, table.pieces, zstandard.ZstdDecompressor().decompress
+        table, expand = _Table.of(shared), zstandard.ZstdDecompressor().decompress
+        ids, texts, size = table.ids, table.texts, table.size
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
-                doc, found, count, texts = [], [], [], []
-                rows_ = batch.slice(part, 256)
-                for d, t, own in zip(*(c.to_pylist() for c in rows_.columns)):
-                    split = words_of(expand(t))
+                doc, found, decoded = [], [], []
+                for d, packed, own in zip(*(c.to_pylist() for c in batch.slice(part, 256).columns)):
+                    numbers = unpack_numbers(packed, expand)
                     if own:
-                        own = {x["number"]: x["ids"] for x in own}  # repeated documents ask repeatedly
-                        new = dict.fromkeys(w for w in split if w not in known)
-                        local = {w: own[i] for i, w in enumerate(new)}
-                        ids = b"".join([known[w] if w in known else local[w] for w in split])
+                        # repeated documents ask repeatedly and get equal answers
+                        own = {size + int.from_bytes(x[:4], "little"): x[4:] for x in own}
+                        words = [ids[n] if n < size else own[n] for n in numbers]
+                        own = {n: decode_ids(x, table.pieces) for n, x in own.items()}
+                        parts = [texts[n] if n < size else own[n] for n in numbers]
                     else:
-                        ids = b"".join(map(known.__getitem__, split))
+                        words, parts = map(ids.__getitem__, numbers), map(texts.__getitem__, numbers)
                     doc.append(d)
-                    found.append(ids)
-                    count.append(len(ids) // 4)
-                    texts.append(decode_ids(memoryview(ids).cast("I"), pieces))
-                arrays = [pa.array(doc, pa.int64()), pa.array(found, pa.binary()), pa.array(count, pa.int64())]
-                yield pa.record_batch([*arrays, pa.array(texts, pa.string())], ["doc_id", "ids", "n_tokens", "decoded"])
+                    found.append(b"".join(words))
+                    decoded.append(" ".join(filter(None, parts)))
+                count = pa.array([len(x) // 4 for x in found], pa.int64())
+                arrays = [pa.array(doc, pa.int64()), pa.array(found, pa.binary()), count, pa.array(decoded, pa.string())]
+                yield pa.record_batch(arrays, ["doc_id", "ids", "n_tokens", "decoded"])
 
-    wanted = rows.mapInArrow(rare, "doc_id bigint, text_key bigint, number int, word binary")
+    wanted = rows.mapInArrow(rare, "doc_id bigint, text_key int, number int, word binary")
     encoded = (
         wanted.repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(encode, "doc_id bigint, text_key bigint, number int, ids binary")
+        .mapInArrow(encode, "doc_id bigint, text_key int, numbered binary")
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("number", "ids")).alias("own"))
+        .agg(F.collect_list("numbered").alias("own"))
         .select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "own")
     )
-    texts = rows.mapInArrow(pack, "doc_id bigint, text_key bigint, packed binary")
+    texts = rows.mapInArrow(pack, "doc_id bigint, text_key int, packed binary")
     joined = texts.join(encoded, texts.doc_id.eqNullSafe(encoded.d) & (texts.text_key == encoded.k), "left")
     return joined.select("doc_id", "packed", "own").mapInArrow(
         place, "doc_id bigint, ids binary, n_tokens bigint, decoded string"
