@@ -7,15 +7,16 @@ positions:
 * The most frequent words of a sample of the documents, at most
   ``table_words`` of them, are encoded first and broadcast.  They cover most
   positions, and the table's size has a fixed bound.
-* Every other word travels with its document and number to the task that owns
-  the word, is encoded there once, and joins its document again.
+* Every other word travels with its number to the task that owns the word, is
+  encoded there once, and joins its documents again.
 
-In the join a document is the list of its words' numbers, compressed.  Decoding looks every id up in the vocabulary, whose
+Documents travel in bundles of neighbours, as the compressed numbers of their words.  Decoding looks every id up in the vocabulary, whose
 size the tokenizer fixes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from functools import cached_property
@@ -29,6 +30,7 @@ from tokenizers import Tokenizer
 
 #: Longer words are left to the join, so that the broadcast table is bounded in bytes.
 TABLE_WORD_BYTES = 48
+BUNDLE_BYTES = 1 << 20
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -94,10 +96,12 @@ class _Table:
     @cached_property
     def places(self) -> dict[bytes, int]:
         """Number of every word in the table."""
+        self.__dict__.pop("ids", None), self.__dict__.pop("texts", None)
         return {w: i for i, w in enumerate(self.words["word"].to_pylist())}
 
     @cached_property
     def ids(self) -> list[bytes]:
+        self.__dict__.pop("places", None)
         return self.words["ids"].to_pylist()
 
     @cached_property
@@ -105,25 +109,46 @@ class _Table:
         """What the ids of every word decode to."""
         return [decode_ids(i, self.pieces) for i in self.ids]
 
-    def numbered(self, text: bytes) -> tuple[list[int], dict[bytes, int]]:
-        """Number of every word of a text, and the words that the table lacks with theirs, which follow the table's."""
-        words = words_of(text)
-        numbers = list(map(self.places.get, words))
-        new: dict[bytes, int] = {}
-        if None in numbers:
-            for i, n in enumerate(numbers):
-                if n is None:
-                    numbers[i] = new.setdefault(words[i], self.size + len(new))
-        return numbers, new
 
+class _Bundle:
+    """Neighbouring documents: number of every word, and the words that the table lacks, numbered after it."""
 
-def pack_numbers(numbers: list[int], squeeze) -> bytes:
-    """Numbers compressed byte plane by byte plane: the upper bytes of frequent words are all alike."""
-    return squeeze(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    def __init__(self, table: _Table, docs: list[int | None], texts: list[bytes]):
+        self.docs = docs
+        self.key = int.from_bytes(hashlib.blake2b(repr(docs).encode() + b"\n".join(texts), digest_size=8).digest(), "little", signed=True)
+        self.lengths, self.numbers, self.new = [], [], {}
+        new, places = self.new, table.places
+        for text in texts:
+            words = words_of(text)
+            numbers = list(map(places.get, words))
+            if None in numbers:
+                numbers = [new.setdefault(w, table.size + len(new)) if n is None else n for w, n in zip(words, numbers)]
+            self.lengths.append(len(words))
+            self.numbers += numbers
 
-
-def unpack_numbers(packed: bytes, expand) -> list[int]:
-    planes = np.frombuffer(expand(packed), np.uint8).reshape(4, -1)
+    @classmethod
+    def cut(cls, table: _Table, batch: pa.RecordBatch) -> Iterator["_Bundle"]:
+        """Bundles of a batch (doc_id, text): as many documents as fit ``BUNDLE_BYTES``, one at least."""
+        docs, texts, size = [], [], 0
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            text = text.as_py()
+            if docs and size + len(text) > BUNDLE_BYTES:
+                yield cls(table, docs, texts)
+                docs, texts, size = [], [], 0
+            docs.append(doc)
+            texts.append(text)
+            size += len(text)
+        if docs:
+            yield cls(table, docs, texts)
+
+
+def pack_numbers(numbers: list[int]) -> bytes:
+    """Numbers compressed byte plane by byte plane: the upper bytes of frequent words are much alike."""
+    return zstandard.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def unpack_numbers(packed: bytes) -> list[int]:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel().tolist()
 
 
@@ -133,7 +158,7 @@ def decode_ids(ids: bytes, pieces: list[str]) -> str:
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_json: str, table_words: int = 3 << 18, sample: float = 0.1
+    docs: DataFrame, tokenizer_json: str, table_words: int = 1 << 19, sample: float = 0.1
 ) -> DataFrame:
     """Token ids of every document and the text they decode to.
 
@@ -143,80 +168,73 @@ def encode_documents(
     with word-end marks.  Returns ``doc_id``, ``ids`` (little-endian unsigned 32-bit integers,
     as binary), ``n_tokens`` and ``decoded``.  Null and empty texts have no ids
     and decode to the empty string.  Rows are returned as often as they come,
-    with or without a doc_id.
+    with or without a doc_id.  The documents are read twice and must come in the same order, as they do from
+    files; otherwise the job ends with an error.
     """
     words = frequent_words(docs, tokenizer_json, table_words, sample)
     shared = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, tokenizer_json, words))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(text).alias("text_key"), text.cast("binary").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.cast("binary").alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, squeeze = _Table.of(shared), zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            packed = [pack_numbers(table.numbered(t.as_py())[0], squeeze) for t in batch.column(2)]
-            yield pa.record_batch([*batch.columns[:2], pa.array(packed, pa.binary())], ["doc_id", "text_key", "packed"])
+            for b in _Bundle.cut(_Table.of(shared), batch):
+                columns = [[b.key], [b.docs], [b.lengths], [len(b.new)], [pack_numbers(b.numbers)]]
+                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["bundle", "docs", "lengths", "n_new", "packed"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Table.of(shared).places
         for batch in batches:
-            doc, text_key, number, word = [], [], [], []
-            for d, k, t in zip(*(c.to_pylist() for c in batch.columns)):
-                new = dict.fromkeys(w for w in words_of(t) if w not in known)
-                doc += [d] * len(new)
-                text_key += [k] * len(new)
-                number += range(len(new))
-                word += new
-            columns = [pa.array(doc, pa.int64()), pa.array(text_key, pa.int32()), pa.array(number, pa.int32())]
-            yield pa.record_batch([*columns, pa.array(word, pa.binary())], ["doc_id", "text_key", "number", "word"])
+            for b in _Bundle.cut(_Table.of(shared), batch):
+                n = len(b.new)
+                yield pa.record_batch(
+                    [pa.array([b.key] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(list(b.new), pa.binary())],
+                    ["bundle", "number", "word"],
+                )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_json)
         last, last_ids = None, b""
         for batch in batches:
-            column = batch.column(3).dictionary_encode()
+            column = batch.column(2).dictionary_encode()
             distinct = column.dictionary.to_pylist()
             again = bool(distinct) and distinct[0] == last
             ids = [last_ids] * again + encode_words(tokenizer, distinct[again:])
             if distinct:
                 last, last_ids = distinct[-1], ids[-1]
-            numbered = [n.to_bytes(4, "little") + ids[i] for n, i in zip(batch.column(2).to_pylist(), column.indices.to_pylist())]
-            yield pa.record_batch([*batch.columns[:2], pa.array(numbered, pa.binary())], ["doc_id", "text_key", "numbered"])
+            numbered = [n.to_bytes(4, "little") + ids[i] for n, i in zip(batch.column(1).to_pylist(), column.indices.to_pylist())]
+            yield pa.record_batch([batch.column(0), pa.array(numbered, pa.binary())], ["bundle", "numbered"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, expand = _Table.of(shared), zstandard.ZstdDecompressor().decompress
-        ids, texts, size = table.ids, table.texts, table.size
+        table = _Table.of(shared)
         for batch in batches:
-            for part in range(0, batch.num_rows, 256):
-                doc, found, decoded = [], [], []
-                for d, packed, own in zip(*(c.to_pylist() for c in batch.slice(part, 256).columns)):
-                    numbers = unpack_numbers(packed, expand)
-                    if own:
-                        # repeated documents ask repeatedly and get equal answers
-                        own = {size + int.from_bytes(x[:4], "little"): x[4:] for x in own}
-                        words = [ids[n] if n < size else own[n] for n in numbers]
-                        own = {n: decode_ids(x, table.pieces) for n, x in own.items()}
-                        parts = [texts[n] if n < size else own[n] for n in numbers]
-                    else:
-                        words, parts = map(ids.__getitem__, numbers), map(texts.__getitem__, numbers)
-                    doc.append(d)
-                    found.append(b"".join(words))
-                    decoded.append(" ".join(filter(None, parts)))
+            for row in range(batch.num_rows):
+                docs, lengths, n_new, packed, own = (c[row].as_py() for c in batch.columns)
+                # equal bundles ask repeatedly and get equal answers
+                own = {table.size + int.from_bytes(x[:4], "little"): x[4:] for x in own or ()}
+                if len(own) != n_new:
+                    raise ValueError("documents came in another order when read again; read them from files or a checkpoint")
+                own_texts = {n: decode_ids(x, table.pieces) for n, x in own.items()}
+                numbers, ids, texts, size = unpack_numbers(packed), table.ids, table.texts, table.size
+                words = [ids[n] if n < size else own[n] for n in numbers]
+                parts = [texts[n] if n < size else own_texts[n] for n in numbers]
+                ends = np.cumsum([0, *lengths]).tolist()
+                found = [b"".join(words[a:b]) for a, b in zip(ends, ends[1:])]
+                decoded = [" ".join(filter(None, parts[a:b])) for a, b in zip(ends, ends[1:])]
                 count = pa.array([len(x) // 4 for x in found], pa.int64())
-                arrays = [pa.array(doc, pa.int64()), pa.array(found, pa.binary()), count, pa.array(decoded, pa.string())]
+                arrays = [pa.array(docs, pa.int64()), pa.array(found, pa.binary()), count, pa.array(decoded, pa.string())]
                 yield pa.record_batch(arrays, ["doc_id", "ids", "n_tokens", "decoded"])
 
-    wanted = rows.mapInArrow(rare, "doc_id bigint, text_key int, number int, word binary")
+    kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary()]
     encoded = (
-        wanted.repartition("word")
+        rows.mapInArrow(rare, "bundle bigint, number int, word binary")
+        .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(encode, "doc_id bigint, text_key int, numbered binary")
-        .groupBy("doc_id", "text_key")
+        .mapInArrow(encode, "bundle bigint, numbered binary")
+        .groupBy("bundle")
         .agg(F.collect_list("numbered").alias("own"))
-        .select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "own")
     )
-    texts = rows.mapInArrow(pack, "doc_id bigint, text_key int, packed binary")
-    joined = texts.join(encoded, texts.doc_id.eqNullSafe(encoded.d) & (texts.text_key == encoded.k), "left")
-    return joined.select("doc_id", "packed", "own").mapInArrow(
+    bundles = rows.mapInArrow(pack, "bundle bigint, docs array<bigint>, lengths array<int>, n_new int, packed binary")
+    return bundles.join(encoded, "bundle", "left").select("docs", "lengths", "n_new", "packed", "own").mapInArrow(
         place, "doc_id bigint, ids binary, n_tokens bigint, decoded string"
     )
 

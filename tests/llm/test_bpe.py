@@ -31,9 +31,10 @@ TEXTS = [
 
 
 @pytest.mark.parametrize("table_words", [0, 5, 1000])
-def test_equals_the_tokenizer_on_whole_texts(spark, definition, table_words):
+def test_equals_the_tokenizer_on_whole_texts(spark, definition, scratch, table_words):
     rows = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "no id here", "x"), (3, TEXTS[3], "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
+    spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
     got = bpe.encode_documents(docs, definition, table_words=table_words, sample=1.0).collect()
     tokenizer = bpe.load_tokenizer(definition)
     expected = []
