@@ -17,12 +17,12 @@ size the tokenizer fixes.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
-from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 #: Longer words are left to the join, so that the broadcast table is bounded in bytes.
 TABLE_WORD_BYTES = 48
-BUNDLE_BYTES = 1 << 20
+BUNDLE_BYTES = 1 << 21
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -52,8 +52,22 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in found]
 
 
+def pieces_of(tokenizer: Tokenizer) -> list[str]:
+    """The vocabulary's pieces by id."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    pieces = [""] * (max(vocabulary.values()) + 1)
+    for piece, i in vocabulary.items():
+        pieces[i] = piece
+    return pieces
+
+
+def decode_word(ids: bytes, pieces: list[str]) -> str:
+    """Pieces of a word's ids, each followed by a space, as the library separates them for want of a decoder."""
+    return "".join([pieces[i] + " " for i in memoryview(ids).cast("I")])
+
+
 def frequent_words(docs: DataFrame, tokenizer_json: str, table_words: int, sample: float) -> pa.Table:
-    """``word`` and ``ids`` of the most frequent words of a sample of the documents, at most ``table_words``."""
+    """``word``, ``ids`` and ``text`` of the most frequent words of a sample of the documents, at most ``table_words``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,71 +77,43 @@ def frequent_words(docs: DataFrame, tokenizer_json: str, table_words: int, sampl
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_json)
+        pieces = pieces_of(tokenizer)
         for batch in batches:
-            ids = pa.array(encode_words(tokenizer, batch.column(0).to_pylist()), pa.binary())
-            yield pa.record_batch([batch.column(0), ids], ["word", "ids"])
+            ids = encode_words(tokenizer, batch.column(0).to_pylist())
+            texts = pa.array([decode_word(i, pieces) for i in ids], pa.string())
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), texts], ["word", "ids", "text"])
 
     sampled = docs.select(F.col("text").cast("string").cast("binary")).sample(sample, seed=7)
     top = sampled.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     top = top.orderBy(F.desc("n"), "word").limit(table_words).select("word")
-    return top.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(encode, "word binary, ids binary").toArrow()
-
-
-class _Table:
-    """Broadcast word table, opened once in each Python worker."""
-
-    opened: dict[str, "_Table"] = {}
-
-    def __init__(self, words: pa.Table, tokenizer: Tokenizer):
-        self.words = words
-        self.size = words.num_rows
-        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-        self.pieces = [""] * (max(vocabulary.values()) + 1)
-        for piece, i in vocabulary.items():
-            self.pieces[i] = piece
-
-    @classmethod
-    def of(cls, shared) -> "_Table":
-        key, definition, words = shared.value
-        if key not in cls.opened:
-            cls.opened = {key: cls(words, load_tokenizer(definition))}
-        return cls.opened[key]
-
-    @cached_property
-    def places(self) -> dict[bytes, int]:
-        """Number of every word in the table."""
-        self.__dict__.pop("ids", None), self.__dict__.pop("texts", None)
-        return {w: i for i, w in enumerate(self.words["word"].to_pylist())}
+    return top.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        encode, "word binary, ids binary, text string"
+    ).toArrow().combine_chunks()
 
-    @cached_property
-    def ids(self) -> list[bytes]:
-        self.__dict__.pop("places", None)
-        return self.words["ids"].to_pylist()
 
-    @cached_property
-    def texts(self) -> list[str]:
-        """What the ids of every word decode to."""
-        return [decode_ids(i, self.pieces) for i in self.ids]
+def _column(table: pa.Table, name: str) -> pa.Array:
+    kind = table.schema.field(name).type
+    return table[name].chunk(0) if table.num_rows else pa.array([], kind)
 
 
 class _Bundle:
     """Neighbouring documents: number of every word, and the words that the table lacks, numbered after it."""
 
-    def __init__(self, table: _Table, docs: list[int | None], texts: list[bytes]):
+    def __init__(self, table: pa.Table, docs: list[int | None], texts: list[bytes]):
         self.docs = docs
-        self.key = int.from_bytes(hashlib.blake2b(repr(docs).encode() + b"\n".join(texts), digest_size=8).digest(), "little", signed=True)
-        self.lengths, self.numbers, self.new = [], [], {}
-        new, places = self.new, table.places
-        for text in texts:
-            words = words_of(text)
-            numbers = list(map(places.get, words))
-            if None in numbers:
-                numbers = [new.setdefault(w, table.size + len(new)) if n is None else n for w, n in zip(words, numbers)]
-            self.lengths.append(len(words))
-            self.numbers += numbers
+        key = hashlib.blake2b(repr(docs).encode() + b"\n".join(texts), digest_size=8)
+        self.key = int.from_bytes(key.digest(), "little", signed=True)
+        split = [words_of(t) for t in texts]
+        self.lengths = list(map(len, split))
+        words = pa.array(chain.from_iterable(split), pa.binary())
+        found = pc.index_in(words, value_set=_column(table, "word"))
+        new = words.filter(found.is_null()).dictionary_encode()
+        self.new = new.dictionary
+        self.numbers = found.fill_null(0).to_numpy(zero_copy_only=False).astype("<u4")
+        self.numbers[found.is_null().to_numpy(zero_copy_only=False)] = table.num_rows + new.indices.to_numpy()
 
     @classmethod
-    def cut(cls, table: _Table, batch: pa.RecordBatch) -> Iterator["_Bundle"]:
+    def cut(cls, table: pa.Table, batch: pa.RecordBatch) -> Iterator["_Bundle"]:
         """Bundles of a batch (doc_id, text): as many documents as fit ``BUNDLE_BYTES``, one at least."""
         docs, texts, size = [], [], 0
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -142,19 +128,24 @@ class _Bundle:
             yield cls(table, docs, texts)
 
 
-def pack_numbers(numbers: list[int]) -> bytes:
+def pack_numbers(numbers: np.ndarray) -> bytes:
     """Numbers compressed byte plane by byte plane: the upper bytes of frequent words are much alike."""
-    return zstandard.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
-def unpack_numbers(packed: bytes) -> list[int]:
+def unpack_numbers(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().tolist()
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def decode_ids(ids: bytes, pieces: list[str]) -> str:
-    """Pieces of the ids, separated by spaces: what the library returns for a tokenizer without a decoder."""
-    return " ".join(map(pieces.__getitem__, memoryview(ids).cast("I")))
+def joined(values: pa.Array, numbers: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Bytes of the numbered values, run together for every stretch between two ends."""
+    taken = values.take(pa.array(numbers)).cast(pa.large_binary())
+    if not len(taken):
+        return [b""] * (len(ends) - 1)
+    places = np.frombuffer(taken.buffers()[1], np.int64)[taken.offset : taken.offset + len(taken) + 1][ends]
+    data = taken.buffers()[2]
+    return [data[a : b].to_pybytes() if b > a else b"" for a, b in zip(places.tolist(), places[1:].tolist())]
 
 
 def encode_documents(
@@ -172,22 +163,22 @@ def encode_documents(
     files; otherwise the job ends with an error.
     """
     words = frequent_words(docs, tokenizer_json, table_words, sample)
-    shared = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, tokenizer_json, words))
+    shared = docs.sparkSession.sparkContext.broadcast((words, pieces_of(load_tokenizer(tokenizer_json))))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.cast("binary").alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in _Bundle.cut(_Table.of(shared), batch):
+            for b in _Bundle.cut(shared.value[0], batch):
                 columns = [[b.key], [b.docs], [b.lengths], [len(b.new)], [pack_numbers(b.numbers)]]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["bundle", "docs", "lengths", "n_new", "packed"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for b in _Bundle.cut(_Table.of(shared), batch):
+            for b in _Bundle.cut(shared.value[0], batch):
                 n = len(b.new)
                 yield pa.record_batch(
-                    [pa.array([b.key] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(list(b.new), pa.binary())],
+                    [pa.array([b.key] * n, pa.int64()), pa.array(range(n), pa.int32()), b.new],
                     ["bundle", "number", "word"],
                 )
 
@@ -205,23 +196,23 @@ def encode_documents(
             yield pa.record_batch([batch.column(0), pa.array(numbered, pa.binary())], ["bundle", "numbered"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _Table.of(shared)
+        table, pieces = shared.value
+        ids, texts = _column(table, "ids"), _column(table, "text").cast(pa.binary())
         for batch in batches:
             for row in range(batch.num_rows):
                 docs, lengths, n_new, packed, own = (c[row].as_py() for c in batch.columns)
                 # equal bundles ask repeatedly and get equal answers
-                own = {table.size + int.from_bytes(x[:4], "little"): x[4:] for x in own or ()}
-                if len(own) != n_new:
+                new = {int.from_bytes(x[:4], "little"): x[4:] for x in own or ()}
+                if len(new) != n_new:
                     raise ValueError("documents came in another order when read again; read them from files or a checkpoint")
-                own_texts = {n: decode_ids(x, table.pieces) for n, x in own.items()}
-                numbers, ids, texts, size = unpack_numbers(packed), table.ids, table.texts, table.size
-                words = [ids[n] if n < size else own[n] for n in numbers]
-                parts = [texts[n] if n < size else own_texts[n] for n in numbers]
-                ends = np.cumsum([0, *lengths]).tolist()
-                found = [b"".join(words[a:b]) for a, b in zip(ends, ends[1:])]
-                decoded = [" ".join(filter(None, parts[a:b])) for a, b in zip(ends, ends[1:])]
+                new_ids = [new[i] for i in range(n_new)]
+                new_texts = [decode_word(x, pieces).encode() for x in new_ids]
+                numbers, ends = unpack_numbers(packed), np.cumsum([0, *lengths])
+                found = joined(pa.concat_arrays([ids, pa.array(new_ids, pa.binary())]), numbers, ends)
+                decoded = joined(pa.concat_arrays([texts, pa.array(new_texts, pa.binary())]), numbers, ends)
                 count = pa.array([len(x) // 4 for x in found], pa.int64())
-                arrays = [pa.array(docs, pa.int64()), pa.array(found, pa.binary()), count, pa.array(decoded, pa.string())]
+                text = pa.array([x[:-1].decode() for x in decoded], pa.string())
+                arrays = [pa.array(docs, pa.int64()), pa.array(found, pa.binary()), count, text]
                 yield pa.record_batch(arrays, ["doc_id", "ids", "n_tokens", "decoded"])
 
     kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary()]
