@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 #: Longer words are left to the join, so that the broadcast table is bounded in bytes.
 TABLE_WORD_BYTES = 48
-BUNDLE_BYTES = 1 << 21
+BUNDLE_BYTES = 1 << 20
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -52,22 +52,17 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in found]
 
 
-def pieces_of(tokenizer: Tokenizer) -> list[str]:
-    """The vocabulary's pieces by id."""
+def pieces_of(tokenizer: Tokenizer) -> pa.Array:
+    """The vocabulary's pieces by id, each with the space that separates it from the next for want of a decoder."""
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     pieces = [""] * (max(vocabulary.values()) + 1)
     for piece, i in vocabulary.items():
-        pieces[i] = piece
-    return pieces
-
-
-def decode_word(ids: bytes, pieces: list[str]) -> str:
-    """Pieces of a word's ids, each followed by a space, as the library separates them for want of a decoder."""
-    return "".join([pieces[i] + " " for i in memoryview(ids).cast("I")])
+        pieces[i] = piece + " "
+    return pa.array(pieces, pa.string()).cast(pa.binary())
 
 
 def frequent_words(docs: DataFrame, tokenizer_json: str, table_words: int, sample: float) -> pa.Table:
-    """``word``, ``ids`` and ``text`` of the most frequent words of a sample of the documents, at most ``table_words``."""
+    """``word`` and ``ids`` of the most frequent words of a sample of the documents, at most ``table_words``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,17 +72,15 @@ def frequent_words(docs: DataFrame, tokenizer_json: str, table_words: int, sampl
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_json)
-        pieces = pieces_of(tokenizer)
         for batch in batches:
             ids = encode_words(tokenizer, batch.column(0).to_pylist())
-            texts = pa.array([decode_word(i, pieces) for i in ids], pa.string())
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), texts], ["word", "ids", "text"])
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
 
     sampled = docs.select(F.col("text").cast("string").cast("binary")).sample(sample, seed=7)
     top = sampled.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     top = top.orderBy(F.desc("n"), "word").limit(table_words).select("word")
     return top.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        encode, "word binary, ids binary, text string"
+        encode, "word binary, ids binary"
     ).toArrow().combine_chunks()
 
 
@@ -139,7 +132,7 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
 
 
 def joined(values: pa.Array, numbers: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    """Bytes of the numbered values, run together for every stretch between two ends."""
+    """Look up the numbered values; their bytes run together for every stretch between two ends."""
     taken = values.take(pa.array(numbers)).cast(pa.large_binary())
     if not len(taken):
         return [b""] * (len(ends) - 1)
@@ -197,7 +190,7 @@ def encode_documents(
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, pieces = shared.value
-        ids, texts = _column(table, "ids"), _column(table, "text").cast(pa.binary())
+        ids = _column(table, "ids")
         for batch in batches:
             for row in range(batch.num_rows):
                 docs, lengths, n_new, packed, own = (c[row].as_py() for c in batch.columns)
@@ -205,13 +198,11 @@ def encode_documents(
                 new = {int.from_bytes(x[:4], "little"): x[4:] for x in own or ()}
                 if len(new) != n_new:
                     raise ValueError("documents came in another order when read again; read them from files or a checkpoint")
-                new_ids = [new[i] for i in range(n_new)]
-                new_texts = [decode_word(x, pieces).encode() for x in new_ids]
-                numbers, ends = unpack_numbers(packed), np.cumsum([0, *lengths])
-                found = joined(pa.concat_arrays([ids, pa.array(new_ids, pa.binary())]), numbers, ends)
-                decoded = joined(pa.concat_arrays([texts, pa.array(new_texts, pa.binary())]), numbers, ends)
-                count = pa.array([len(x) // 4 for x in found], pa.int64())
-                text = pa.array([x[:-1].decode() for x in decoded], pa.string())
+                new_ids = pa.array([new[i] for i in range(n_new)], pa.binary())
+                found = joined(pa.concat_arrays([ids, new_ids]), unpack_numbers(packed), np.cumsum([0, *lengths]))
+                sizes = [len(x) // 4 for x in found]
+                decoded = joined(pieces, np.frombuffer(b"".join(found), "<u4"), np.cumsum([0, *sizes]))
+                count, text = pa.array(sizes, pa.int64()), pa.array([x[:-1].decode() for x in decoded], pa.string())
                 arrays = [pa.array(docs, pa.int64()), pa.array(found, pa.binary()), count, text]
                 yield pa.record_batch(arrays, ["doc_id", "ids", "n_tokens", "decoded"])
 
