@@ -64,31 +64,46 @@ def complete_pair(x: str | Column, y: str | Column) -> tuple[Column, Column]:
 def guarded_corr(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation over complete pairs.
 
-    NULL for fewer than two pairs or a constant series, where Spark's ``corr``
-    would divide by zero.
+    NULL for fewer than two pairs or a constant series.  A series is constant if its minimum is its
+    maximum; its variance may be off zero by rounding.
     """
     xm, ym = complete_pair(x, y)
-    return F.try_divide(
-        F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym)
-    )
+    varies = (F.min(xm) < F.max(xm)) & (F.min(ym) < F.max(ym))
+    return F.when(varies, F.try_divide(F.covar_samp(xm, ym), F.stddev_samp(xm) * F.stddev_samp(ym)))
 
 
-_BOUND_CHECKS: dict[tuple[int, int, int], bool] = {}
+def significant(c: str | Column, digits: int = 12) -> Column:
+    """A double rounded to ``digits`` significant digits, so that sums taken in another order compare equal."""
+    src = col_of(c)
+    scale = F.pow(F.lit(10.0), F.lit(digits - 1) - F.floor(F.log10(F.abs(src))))
+    return F.when(src == 0, src).otherwise(F.round(src * scale, 0) / scale)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast of ``df`` only after proving it has at most ``max_rows`` rows.
+def source_bytes(df: DataFrame) -> int:
+    """Size of the tables that ``df`` is computed from, as Spark knows it without running a job.
 
-    The proof is a count over at most ``max_rows + 1`` rows, remembered per
-    session and plan so that repeated jobs over the same dimension do not
-    pay for it again (the decision only picks a join strategy, never
-    changes a result).  Beyond the bound the frame is returned unhinted, so
-    Spark picks a shuffle join, and adaptive execution may still broadcast
-    it once real sizes are known.
+    Sources of unknown size, such as distributed Python rows, count as huge.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+    total = 0
+    while leaves.hasNext():
+        total += int(leaves.next().stats().sizeInBytes())
+    return total
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: str, how: str = "left",
+    max_bytes: int = 8 << 20, salts: int = 16,
+) -> DataFrame:
+    """Join ``rows`` to a lookup, whatever share of the rows one key holds.
+
+    The lookup is broadcast if its source tables have at most ``max_bytes`` now; nothing is remembered
+    from earlier calls.  A larger lookup is repeated ``salts`` times, so that the rows of a frequent key are
+    spread over as many tasks.  The join keeps ``lookup_key`` (but for semi joins).
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _BOUND_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _BOUND_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+    if source_bytes(lookup) <= max_bytes:
+        return rows.join(F.broadcast(lookup), rows[row_key] == lookup[lookup_key], how)
+    salted = rows.withColumn("__salt", F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns)), F.lit(salts)))
+    copies = lookup.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    same = (salted[row_key] == copies[lookup_key]) & (salted["__salt"] == copies["__copy"])
+    return salted.join(copies, same, how).drop("__salt", "__copy")

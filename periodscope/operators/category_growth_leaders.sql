@@ -5,4 +5,4 @@ g AS (
 ),
 best AS (SELECT category, max(growth) AS top, count(*) AS regions FROM g GROUP BY category)
 SELECT g.category, g.region, g.growth, CAST(b.regions AS BIGINT) AS regions
-FROM g JOIN best b ON g.category IS NOT DISTINCT FROM b.category AND g.growth = b.top
+FROM g JOIN best b ON g.category IS NOT DISTINCT FROM b.category AND round(g.growth, 11) = round(b.top, 11)

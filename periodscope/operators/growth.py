@@ -1,7 +1,7 @@
 """Growth scores and summary reports over the balanced panel.
 
-All inputs here are panel-sized (bounded by regions x events), so every
-report is one small grouped aggregate.  Region subsets (the bloc label, the
+The inputs have one row per region and event.  Events grow with the data, so
+nothing here collects or broadcasts a table of events; every report is one grouped aggregate.  Region subsets (the bloc label, the
 cohort's members) come from the ``study_groups`` table and are applied as
 semi joins against a tiny frame, never as driver-side lists.
 """
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodscope.functions.expressions import blend, bounded_broadcast, safe_div
+from periodscope.functions.expressions import blend, lookup_join, safe_div, significant
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
 
@@ -24,8 +24,8 @@ def keep_regions(df: DataFrame, regions: DataFrame, column: str) -> DataFrame:
     the facts (where one region may hold a third of the rows) the semi join
     never shuffles rows by region.
     """
-    wanted = bounded_broadcast(regions.select(F.col(column).alias("wanted_region")).distinct())
-    return df.join(wanted, df.region == wanted.wanted_region, "left_semi")
+    wanted = regions.select(F.col(column).alias("wanted_region")).distinct()
+    return lookup_join(df, wanted, "region", "wanted_region", "left_semi")
 
 
 def award_growth(rates: DataFrame, keys: Sequence[str] = ("region",), spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
@@ -173,9 +173,9 @@ def growth_scorecard(scores: DataFrame) -> DataFrame:
     return scores.select(
         "region",
         "award_growth",
-        F.rank().over(Window.orderBy(F.col("award_growth").desc_nulls_last())).cast("int").alias("award_rank"),
+        F.rank().over(Window.orderBy(significant("award_growth").desc_nulls_last())).cast("int").alias("award_rank"),
         "participation_growth",
-        F.rank().over(Window.orderBy(F.col("participation_growth").desc_nulls_last())).cast("int").alias(
+        F.rank().over(Window.orderBy(significant("participation_growth").desc_nulls_last())).cast("int").alias(
             "participation_rank"
         ),
     ).orderBy("award_rank", F.col("region").asc_nulls_last())
@@ -210,10 +210,10 @@ def category_leaders(by_category: DataFrame) -> DataFrame:
             "category",
             "region",
             "growth",
-            F.max("growth").over(w).alias("best"),
+            F.max(significant("growth")).over(w).alias("best"),
             F.count(F.lit(1)).over(w).alias("regions"),
         )
-        .where(F.col("growth") == F.col("best"))
+        .where(significant("growth") == F.col("best"))
         .select("category", "region", "growth", F.col("regions").cast("bigint").alias("regions"))
         .orderBy(F.col("category").asc_nulls_last(), F.col("region").asc_nulls_last())
     )
@@ -230,3 +230,23 @@ def team_adjusted_growth(adjusted: DataFrame, spec: StudySpec = DEFAULT_SPEC) ->
     return sums.select("region", *cols, growth.alias("award_growth")).orderBy(
         F.col("award_growth").desc(), F.col("region").asc_nulls_last()
     )
+
+
+def growth_confidence(rates: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Each region's award growth with the spread of the changes per event that it sums.
+
+    A change within 1e-9 of zero counts as zero.  ``growth_error`` is the standard error of the sum, and a
+    ``largest_share`` near 1 means that a single event carries the score.
+    """
+    change = F.sum(F.col("rate_post") - blend("rate_pre", "rate_pivot", spec.w_pre, spec.w_pivot))
+    events = rates.groupBy("region", "event").agg(change.alias("change")).select(
+        "region", F.when(F.abs("change") <= 1e-9, 0.0).otherwise(F.col("change")).alias("change")
+    )
+    spread = F.when(F.count(F.lit(1)) > 1, F.stddev_samp("change"))
+    return events.groupBy("region").agg(
+        F.sum("change").alias("growth"),
+        F.count(F.lit(1)).alias("events"),
+        spread.alias("change_stddev"),
+        (spread * F.sqrt(F.count(F.lit(1)).cast("double"))).alias("growth_error"),
+        F.try_divide(F.max(F.abs("change")), F.sum(F.abs("change"))).alias("largest_share"),
+    )

@@ -10,7 +10,7 @@ pg AS (
 ),
 j AS (SELECT ag.region, ag.award_growth, pg.participation_growth FROM ag JOIN pg ON ag.region = pg.region)
 SELECT region, award_growth,
-       CAST(1 + (SELECT count(*) FROM j j2 WHERE j2.award_growth > j.award_growth) AS INTEGER) AS award_rank,
+       CAST(1 + (SELECT count(*) FROM j j2 WHERE round(j2.award_growth, 11) > round(j.award_growth, 11)) AS INTEGER) AS award_rank,
        participation_growth,
-       CAST(1 + (SELECT count(*) FROM j j2 WHERE j2.participation_growth > j.participation_growth) AS INTEGER) AS participation_rank
+       CAST(1 + (SELECT count(*) FROM j j2 WHERE round(j2.participation_growth, 11) > round(j.participation_growth, 11)) AS INTEGER) AS participation_rank
 FROM j

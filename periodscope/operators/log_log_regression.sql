@@ -1,6 +1,5 @@
 WITH {facts}, {panel},
-allp AS (SELECT * FROM pre UNION ALL SELECT * FROM yyc UNION ALL SELECT * FROM post),
-pts AS (SELECT ln(entries) AS x, ln(awards) AS y FROM allp WHERE awards > 0),
+pts AS (SELECT ln(entries) AS x, ln(awards) AS y FROM periods WHERE awards > 0),
 m AS (SELECT count(*) AS n, avg(x) AS mx, avg(y) AS my FROM pts),
 s AS (
   SELECT m.n, m.mx, m.my,

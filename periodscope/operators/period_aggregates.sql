@@ -1,4 +1,2 @@
 WITH {facts}, {panel}
-SELECT region, category, event, 'pre' AS period, awards, entries FROM pre
-UNION ALL SELECT region, category, event, 'pivot' AS period, awards, entries FROM yyc
-UNION ALL SELECT region, category, event, 'post' AS period, awards, entries FROM post
+SELECT region, category, event, period, awards, entries FROM periods

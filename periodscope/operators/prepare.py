@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodscope.functions.expressions import bounded_broadcast, indicator_flags
+from periodscope.functions.expressions import indicator_flags, lookup_join
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
 CLEAN_COLUMNS = ("participant_id", "name", "code", "year", "category", "outcome", "event")
@@ -87,8 +87,7 @@ def region_lookup(
 
 def attach_regions(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left join of rows to the region lookup on ``code``; no match gives NULL."""
-    small = bounded_broadcast(lookup.withColumnRenamed("code", "lookup_code"))
-    return rows.join(small, rows.code == small.lookup_code, "left").drop("lookup_code")
+    return lookup_join(rows, lookup.withColumnRenamed("code", "lookup_code"), "code", "lookup_code").drop("lookup_code")
 
 
 def medal_flags(spec: StudySpec = DEFAULT_SPEC) -> list:

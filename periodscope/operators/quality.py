@@ -151,3 +151,22 @@ def participant_careers(entries: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> D
         F.count(F.lit(1)).alias("entries"),
         F.count_if(is_award(spec)).alias("awards"),
     )
+
+
+def participant_turnover(facts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per region and studied year: participants, and those who come for the first, a later or the last time.
+
+    Careers span all editions.  A participant counts once per region and year.
+    """
+    careers = entries.groupBy("participant_id").agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    present = facts.where("year is not null").select("participant_id", "region", "year").distinct()
+    return (
+        present.join(careers, "participant_id")
+        .groupBy("region", "year")
+        .agg(
+            F.count(F.lit(1)).alias("participants"),
+            F.count_if(F.col("first_year") == F.col("year")).alias("newcomers"),
+            F.count_if(F.col("first_year") < F.col("year")).alias("returning"),
+            F.count_if(F.col("last_year") == F.col("year")).alias("leavers"),
+        )
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodscope.operators.periods import period_of
 from periodscope.operators.prepare import attach_regions, awards_col, medal_flags, region_lookup
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
@@ -124,3 +125,28 @@ def medal_table(
             F.col("region").asc_nulls_last(),
         )
     )
+
+
+def awards_versus_expectation(facts: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Awards per region and period beside the share of each field's awards that its entries stand for.
+
+    A field is all rows of one event in one year.  Rows are counted per region first, so a large field
+    meets its total as one row per region.
+    """
+    own = (
+        facts.where("year is not null and event is not null")
+        .groupBy("region", "event", "year")
+        .agg(F.count(F.lit(1)).alias("entries"), F.sum(awards_col()).alias("awards"))
+    )
+    fields = own.groupBy("event", "year").agg((F.sum("awards") / F.sum("entries")).alias("each"))
+    expected = F.sum(F.col("entries") * F.col("each"))
+    return (
+        own.join(fields, ["event", "year"])
+        .groupBy("region", period_of(F.col("year"), spec.pivot_year).alias("period"))
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.sum("awards").cast("bigint").alias("awards"),
+            expected.alias("expected_awards"),
+            F.try_divide(F.sum("awards").cast("double"), expected).alias("ratio"),
+        )
+    )

@@ -1,13 +1,8 @@
 WITH {facts}, {panel},
-allp AS (
-  SELECT region, event, 'pre' AS period, entries FROM pre
-  UNION ALL SELECT region, event, 'pivot', entries FROM yyc
-  UNION ALL SELECT region, event, 'post', entries FROM post
-),
-g AS (
+seen AS (
   SELECT region, event, bool_or(period = 'pre') AS in_pre, bool_or(period = 'pivot') AS in_pivot,
          bool_or(period = 'post') AS in_post, CAST(sum(entries) AS BIGINT) AS entries
-  FROM allp WHERE region IS NOT NULL AND event IS NOT NULL
+  FROM periods WHERE region IS NOT NULL AND event IS NOT NULL
   GROUP BY region, event
 )
-SELECT * FROM g WHERE NOT (in_pre AND in_pivot AND in_post)
+SELECT * FROM seen WHERE NOT (in_pre AND in_pivot AND in_post)

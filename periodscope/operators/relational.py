@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodscope.functions.expressions import bounded_broadcast, col_of, safe_div
+from periodscope.functions.expressions import col_of, lookup_join, safe_div
 
 
 # Projections and filters -----------------------------------------------------
@@ -63,14 +63,12 @@ def any_of(*predicates: Column) -> Column:
 # Joins -----------------------------------------------------------------------
 
 
-def left_lookup_join(facts: DataFrame, dim: DataFrame, key: str, max_dim_rows: int = 1_000_000) -> DataFrame:
+def left_lookup_join(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Left equi-join to a dimension; unmatched facts get NULLs.
 
-    The dimension is broadcast only after its size is proven within bound.
+    The dimension is broadcast only while its size is within bound (see ``lookup_join``).
     """
-    other = dim.withColumnRenamed(key, f"__dim_{key}")
-    small = bounded_broadcast(other, max_dim_rows)
-    return facts.join(small, facts[key] == small[f"__dim_{key}"], "left").drop(f"__dim_{key}")
+    return lookup_join(facts, dim.withColumnRenamed(key, f"__dim_{key}"), key, f"__dim_{key}").drop(f"__dim_{key}")
 
 
 def inner_multikey_join(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodscope.functions.expressions import bounded_broadcast, guarded_corr, natural_log
+from periodscope.functions.expressions import guarded_corr, lookup_join, natural_log
 from periodscope.operators.growth import keep_regions
 from periodscope.operators.prepare import awards_col
 
 
+#: A series of logarithms that spreads over no more than this is constant.
+SPREAD = 1e-9
+
+
 def award_participation_corr(facts: DataFrame) -> DataFrame:
     """Correlation of awards with distinct participants across (region, year) groups."""
     groups = facts.groupBy("region", "year").agg(
@@ -85,9 +89,9 @@ def ols_columns(x: Column, y: Column) -> list[Column]:
     var_y = F.var_pop(y)
     cov = F.covar_pop(x, y)
     n = F.count(x)
-    slope = F.when((n >= 2) & (var_x > 0), cov / var_x)
+    slope = F.when((n >= 2) & (F.max(x) - F.min(x) > SPREAD), cov / var_x)
     intercept = F.avg(y) - slope * F.avg(x)
-    r2 = F.when(slope.isNotNull() & (var_y > 0), (cov * cov) / (var_x * var_y))
+    r2 = F.when(slope.isNotNull() & (F.max(y) - F.min(y) > SPREAD), (cov * cov) / (var_x * var_y))
     return [n.cast("bigint").alias("n"), slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2")]
 
 
@@ -104,8 +108,8 @@ def team_adjusted_log_log_regression(periods: DataFrame, sizes: DataFrame, defau
     team size (the largest listed, or ``default_size``), so a team counts
     once; points with awards above 0 are fitted as in ``log_log_regression``.
     """
-    one = bounded_broadcast(sizes.groupBy("event").agg(F.max("team_size").alias("size")).withColumnRenamed("event", "sized_event"))
-    joined = periods.join(one, periods.event == one.sized_event, "left")
+    one = sizes.groupBy(F.col("event").alias("sized_event")).agg(F.max("team_size").alias("size"))
+    joined = lookup_join(periods, one, "event", "sized_event")
     size = F.coalesce(F.col("size"), F.lit(default_size)).cast("double")
     points = joined.where(F.col("awards") > 0).select(
         F.ln(F.col("awards").cast("double") / size).alias("y"), F.ln(F.col("entries").cast("double") / size).alias("x")
@@ -123,3 +127,17 @@ def log_log_regression_by_year(facts: DataFrame) -> DataFrame:
         .select("year", F.ln(F.col("awards").cast("double")).alias("y"), F.ln(F.col("entries").cast("double")).alias("x"))
     )
     return groups.groupBy("year").agg(*ols_columns(F.col("x"), F.col("y"))).orderBy("year")
+
+
+def team_adjusted_log_log_regression_by_year(facts: DataFrame, sizes: DataFrame, default_size: int = 1) -> DataFrame:
+    """Per studied year, fit log team awards on log teams across regions.
+
+    Every fact row counts one part in its event's team size, the largest listed size of at least 1 or
+    ``default_size``, so a team counts once.
+    """
+    one = sizes.where("team_size >= 1").groupBy(F.col("event").alias("sized_event")).agg(F.max("team_size").alias("size"))
+    rows = lookup_join(facts.where("year is not null"), one, "event", "sized_event")
+    part = F.lit(1.0) / F.coalesce("size", F.lit(default_size))
+    groups = rows.groupBy("region", "year").agg(F.sum(awards_col() * part).alias("awards"), F.sum(part).alias("entries"))
+    points = groups.where("awards > 0").select("year", F.ln("awards").alias("y"), F.ln("entries").alias("x"))
+    return points.groupBy("year").agg(*ols_columns(F.col("x"), F.col("y"))).orderBy("year")

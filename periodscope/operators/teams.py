@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from periodscope.functions.expressions import bounded_broadcast
+from periodscope.functions.expressions import lookup_join
 from periodscope.sources.sinks import insert_rows
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
@@ -82,8 +82,7 @@ def team_adjusted_counts(panel: DataFrame, sizes: DataFrame, spec: StudySpec = D
     Each event has one size, the largest listed, or the default when
     unlisted, so no panel row is doubled.
     """
-    one = bounded_broadcast(largest_sizes(sizes).withColumnRenamed("event", "sized_event"))
-    joined = panel.join(one, panel.event == one.sized_event, "left")
+    joined = lookup_join(panel, largest_sizes(sizes).withColumnRenamed("event", "sized_event"), "event", "sized_event")
     size = F.coalesce("team_size", F.lit(spec.default_team_size)).cast("double")
     counts = (
         "awards_pre",
@@ -129,3 +128,16 @@ def team_event_audit(facts: DataFrame, sizes: DataFrame, spec: StudySpec = DEFAU
             F.coalesce("in_facts", F.lit(False)).alias("in_facts"),
         )
     )
+
+
+def measured_team_sizes(entries: DataFrame, sizes: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
+    """Median number of athletes in each event's medal-winning teams, beside the largest listed size."""
+    won = entries.where(
+        F.col("edition").isin(list(spec.editions)) & F.col("outcome").isin(list(spec.tiers)) & F.expr("event is not null and team is not null")
+    )
+    teams = won.groupBy("edition", "event", "team", "outcome").agg(F.count_distinct("participant_id").alias("athletes"))
+    measured = teams.groupBy("event").agg(
+        F.count(F.lit(1)).alias("awarded_teams"), F.percentile("athletes", 0.5).alias("measured_size")
+    )
+    listed = largest_sizes(sizes).select(F.col("event").alias("sized_event"), F.col("team_size").alias("listed_size"))
+    return lookup_join(measured, listed, "event", "sized_event").drop("sized_event")

@@ -67,9 +67,8 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
 def replace_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts twice at one place; the second write replaces the first."""
     path = f"{table_home(spark, 'blocks', folder)}/facts"
-    facts = _study(spark, folder).facts
-    sinks.replace_table(facts, path)
-    return sinks.replace_table(facts, path)
+    first = sinks.replace_table(_study(spark, folder).facts, path)
+    return sinks.replace_table(first, path)
 
 
 def cache_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +80,9 @@ TEAM_SIZE_SCHEMA = T.StructType([T.StructField("event", T.VarcharType(200)), T.S
 
 
 def insert_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert the curated sizes into a typed table (text of at most 200 characters, integer size)."""
-    return sinks.insert_rows(read_table(spark, folder, "team_sizes"), TEAM_SIZE_SCHEMA)
+    """Store the curated sizes in a typed table (text of at most 200 characters, integer size); a rerun replaces it."""
+    rows = sinks.insert_rows(read_table(spark, folder, "team_sizes"), TEAM_SIZE_SCHEMA)
+    return sinks.replace_table(rows, f"{table_home(spark, 'blocks', folder)}/typed_sizes")
 
 
 def named_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,7 @@
 WITH {facts}, {panel},
-allp AS (SELECT * FROM pre UNION ALL SELECT * FROM yyc UNION ALL SELECT * FROM post),
 pts AS (
   SELECT region, category, event, CASE WHEN awards > 0 THEN ln(awards) END AS log_awards, ln(entries) AS log_entries
-  FROM allp
+  FROM periods
 )
 SELECT pts.*, (SELECT avg(log_awards) FROM pts) AS mean_log_awards, (SELECT avg(log_entries) FROM pts) AS mean_log_entries
 FROM pts

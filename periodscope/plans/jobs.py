@@ -19,7 +19,7 @@ from periodscope.operators.prepare import entry_awards as entry_awards_op
 from periodscope.operators.growth import keep_regions
 from periodscope.plans import run
 from periodscope.plans.study import Study
-from periodscope.session import fresh_home, table_home
+from periodscope.session import stream_home, table_home
 from periodscope.sources import entry_files
 from periodscope.sources import sinks
 from periodscope.sources.tables import read_table, table_path
@@ -131,6 +131,12 @@ def log_log_regression_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return stats.log_log_regression_by_year(_study(spark, folder).facts)
 
 
+def team_adjusted_log_log_regression_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """For each studied year, whether regions that sent more teams won more medals, a team counting once."""
+    s = _study(spark, folder)
+    return stats.team_adjusted_log_log_regression_by_year(s.facts, s.team_sizes, s.spec.default_team_size)
+
+
 # Team events -------------------------------------------------------------------
 
 
@@ -157,6 +163,12 @@ def team_event_audit(spark: SparkSession, folder: str) -> DataFrame:
     return teams.team_event_audit(s.facts, s.team_sizes, s.spec)
 
 
+def measured_team_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Athletes per team of every event, measured from its medal-winning teams, beside the listed size."""
+    s = _study(spark, folder)
+    return teams.measured_team_sizes(s.tables.entries, s.team_sizes, s.spec)
+
+
 # Period comparison -------------------------------------------------------------
 
 
@@ -243,6 +255,21 @@ def growth_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return growth.growth_scorecard(growth.region_scores(s.sized, s.spec))
 
 
+def growth_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of the per-event changes behind each region's growth, to show which scores rest on few events."""
+    return growth.growth_confidence(_study(spark, folder).rates, DEFAULT_SPEC)
+
+
+def awards_versus_expectation(spark: SparkSession, folder: str) -> DataFrame:
+    """Awards of each region and period against what the fields it entered give equally strong entrants."""
+    return rankings.awards_versus_expectation(_study(spark, folder).facts, DEFAULT_SPEC)
+
+
+def participant_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Newcomers, returning and departing participants of each region in each studied year."""
+    return quality.participant_turnover(_study(spark, folder).facts, read_table(spark, folder, "entries"))
+
+
 def bloc_awards_before_after(spark: SparkSession, folder: str) -> DataFrame:
     s = _study(spark, folder)
     return growth.awards_before_after(keep_regions(s.sized, s.bloc_label, "label"))
@@ -360,8 +387,8 @@ def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFra
 
 def streaming_award_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Read entries as a stream and keep the award leaderboard; return the published totals."""
-    home = fresh_home(spark, "award_totals")
     path = table_path(folder, "entries")
+    home = stream_home(spark, "award_totals", path)
     stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
     totals = aggregates.award_totals(
         stream, read_table(spark, folder, "committees"), read_table(spark, folder, "study_groups")
@@ -375,8 +402,8 @@ def streaming_award_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_daily_entry_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Read entries as a stream and count rows and awards per day of loading."""
-    home = fresh_home(spark, "daily_counts")
     path = table_path(folder, "entries")
+    home = stream_home(spark, "daily_counts", path)
     stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
     aggregates.publish_totals(aggregates.daily_counts(stream), f"{home}/totals", f"{home}/checkpoint")
     like = aggregates.daily_counts(read_table(spark, folder, "entries"))
@@ -385,18 +412,18 @@ def streaming_daily_entry_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_distinct_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Read entries as a stream and append each distinct row once."""
-    home = fresh_home(spark, "distinct_entries")
     path = table_path(folder, "entries")
-    common.prefer_rocksdb_state(spark)
+    home = stream_home(spark, "distinct_entries", path)
     stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
-    dedupe.append_distinct(stream, f"{home}/rows", f"{home}/checkpoint")
+    with common.rocksdb_state(spark):
+        dedupe.append_distinct(stream, f"{home}/rows", f"{home}/checkpoint")
     return _stored_or_empty(spark, f"{home}/rows", read_table(spark, folder, "entries"))
 
 
 def incremental_entry_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Read delivered lines as a stream, appending parsed rows and quarantining bad lines."""
-    home = fresh_home(spark, "entry_ingest")
     path = table_path(folder, "entry_lines")
+    home = stream_home(spark, "entry_ingest", path)
     stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
     ingest.ingest_lines(stream, f"{home}/entries", f"{home}/quarantine", f"{home}/checkpoint")
     parsed, _ = entry_files.parse_entry_lines(read_table(spark, folder, "entry_lines"))

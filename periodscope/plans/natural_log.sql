@@ -1,4 +1,2 @@
 WITH {facts}, {panel}
-SELECT region, category, event, 'pre' AS period, CASE WHEN awards > 0 THEN ln(awards) END AS log_awards FROM pre
-UNION ALL SELECT region, category, event, 'pivot', CASE WHEN awards > 0 THEN ln(awards) END FROM yyc
-UNION ALL SELECT region, category, event, 'post', CASE WHEN awards > 0 THEN ln(awards) END FROM post
+SELECT region, category, event, period, CASE WHEN awards > 0 THEN ln(awards) END AS log_awards FROM periods

@@ -1,3 +1,2 @@
-WITH {facts}, {panel},
-allp AS (SELECT * FROM pre UNION ALL SELECT * FROM yyc UNION ALL SELECT * FROM post)
-SELECT category, sum(awards) / nullif(sum(entries), 0) AS awards_per_entry FROM allp GROUP BY category
+WITH {facts}, {panel}
+SELECT category, sum(awards) / nullif(sum(entries), 0) AS awards_per_entry FROM periods GROUP BY category

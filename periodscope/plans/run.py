@@ -3,9 +3,8 @@
 ``run_study`` stores every stage and report under one output folder and
 returns the region growth ranking.  Later stages read the stored earlier
 stages back, so lineage stays short and a lost executor only repeats the
-stage it was in.  Every output is replaced whole on each run, so a rerun,
-also after a stop part way through, leaves one run's results and never a
-mixture or duplicates.
+stage it was in.  All outputs of a run become current together when the last one is
+written, so readers never see a mixture of two runs.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from periodscope.operators import growth, quality, rankings, stats, teams
 from periodscope.operators import periods as P
 from periodscope.operators.growth import keep_regions
 from periodscope.plans.study import Study
-from periodscope.sources.sinks import replace_table
+from periodscope.sources import versions
 from periodscope.sources.tables import StudyTables
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 
@@ -51,8 +50,11 @@ def run_study(
     base = Study(tables, spec)
     out = out.rstrip("/")
 
+    version = versions.next_version(spark, out)
+
     def store(name: str, df: DataFrame) -> DataFrame:
-        return replace_table(df, f"{out}/{name}")
+        df.write.mode("overwrite").parquet(f"{version}/{name}")
+        return spark.read.parquet(f"{version}/{name}")
 
     clean = store("clean_entries", base.clean)
     facts = store("enrich_entries", base.clean_to_facts(clean))
@@ -104,6 +106,8 @@ def run_study(
         "category_growth_leaders": growth.category_leaders(growth.award_growth(rates, ("region", "category"), spec)),
         "log_log_regression_by_year": stats.log_log_regression_by_year(facts),
         "region_year_summary": quality.region_year_summary(facts),
+        "edition_summary": quality.edition_summary(tables.entries),
+        "medal_table": rankings.medal_table(tables.entries, tables.committees, tables.study_groups, spec),
         "pivot_sweep_growth": sweep_growth(facts, sizes, spec),
         "bloc_member_breakdown": member_breakdown(tables, clean, sizes, spec),
     }
@@ -113,5 +117,6 @@ def run_study(
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
         for future in [pool.submit(store, name, df) for name, df in reports.items()]:
             future.result()
-    ranking = spark.read.parquet(f"{out}/award_growth_by_region")
+    versions.make_current(spark, version)
+    ranking = spark.read.parquet(f"{version}/award_growth_by_region")
     return ranking.orderBy(ranking.growth.desc(), ranking.region.asc_nulls_last())

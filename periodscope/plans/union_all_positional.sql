@@ -1,4 +1,2 @@
 WITH {facts}, {panel}
-SELECT region, category, event, awards AS awards_pre, entries AS entries_pre FROM pre
-UNION ALL SELECT region, category, event, awards, entries FROM yyc
-UNION ALL SELECT region, category, event, awards, entries FROM post
+SELECT region, category, event, awards AS awards_pre, entries AS entries_pre FROM periods

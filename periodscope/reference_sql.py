@@ -2,9 +2,7 @@
 
 Each job with a fixed answer has a ``<job>.sql`` file beside its code,
 written for DuckDB over the raw tables registered as views under their
-table names.  The panel chain is written in the study's original form (one
-aggregate per period and two joins) so that it checks the single-aggregate
-form the jobs use.  Shared chains live in fragment files and are spliced in
+table names.  Shared chains live in fragment files and are spliced in
 where a statement names them: ``{facts}`` and ``{panel}``.
 """
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
+from periodscope.sources import versions
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, without a trailing slash."""
@@ -41,14 +42,36 @@ def input_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def stable_root(spark: SparkSession) -> str:
+    """Shared folder that is the same for every application with the same setting.
+
+    Spark gives each application its own folder below the one configured; results that a later
+    application should find lie beside it.
+    """
+    own = shared_dir(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own.rsplit("/", 1)[0]).rstrip("/")
+
+
 def table_home(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for the stored tables of ``job`` run over ``source``.
 
-    A rerun over the same input writes to the same place and replaces it.
+    A rerun over the same input, in this or a later application, writes to the same place and replaces it.
     """
-    return f"{shared_dir(spark)}/periodscope/tables/{job}/{input_tag(source)}"
+    return f"{stable_root(spark)}/periodscope/tables/{job}/{input_tag(source)}"
+
 
+def stream_home(spark: SparkSession, job: str, source: str) -> str:
+    """Stable folder for the checkpoint and output of a streaming job over the files of ``source``.
 
-def fresh_home(spark: SparkSession, job: str) -> str:
-    """New folder for one run of a streaming job (checkpoints and sinks)."""
-    return f"{shared_dir(spark)}/periodscope/streams/{job}/{uuid.uuid4().hex}"
+    Later calls continue where the last one stopped and take up new files.  If a file that the
+    stream may have read was rewritten or removed, its rows cannot be taken back, so a new folder starts.
+    """
+    home = f"{stable_root(spark)}/periodscope/streams/{job}/{input_tag(source)}"
+    files = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    number = versions.read_number(spark, f"{home}/generation")
+    if number and spark.read.parquet(f"{home}/{number}/files").exceptAll(files).limit(1).count():
+        number += 1
+    number = number or 1
+    files.write.mode("overwrite").parquet(f"{home}/{number}/files")
+    versions.write_number(spark, f"{home}/generation", number)
+    return f"{home}/{number}"

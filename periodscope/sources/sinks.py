@@ -1,8 +1,8 @@
 """Stored outputs.
 
-``replace_table`` writes a result so that a rerun replaces it whole: Spark's
-file commit protocol stages task output and only publishes it when the job
-commits, so readers never see a mixture of two runs.  ``cache_table`` keeps a
+``replace_table`` writes a result so that a rerun replaces it whole: the new rows go to
+a second folder and take the place of the old ones once they are complete, so
+a failed rerun leaves the earlier result readable.  ``cache_table`` keeps a
 reused relation in executor memory (spilling to disk), and
 ``insert_values`` creates a typed table from literal rows.
 """
@@ -16,14 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from periodscope.sources import versions
+
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing what was there; return the stored rows."""
+    """Write ``df`` as Parquet below ``path``, replacing what was stored there; return the stored rows."""
+    spark = df.sparkSession
+    version = versions.next_version(spark, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(version)
+    versions.make_current(spark, version)
+    return spark.read.parquet(version)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows that ``replace_table`` last stored at ``path``, or None."""
+    version = versions.current_version(spark, path)
+    return spark.read.parquet(version) if version else None
 
 
 def save_table(df: DataFrame, name: str) -> DataFrame:

@@ -66,25 +66,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-_SCHEMAS: dict[tuple[int, str], T.StructType] = {}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Lazily read the table ``name`` of ``folder``.
-
-    The schema found on the first read of a path is remembered for the
-    session, so later jobs over the same table skip reading file footers to
-    infer it again.  Parquet resolves columns by name, so a remembered
-    schema stays valid while the table keeps its columns.
-    """
-    path = table_path(folder, name)
-    key = (id(spark), path)
-    known = _SCHEMAS.get(key)
-    if known is not None:
-        return spark.read.schema(known).parquet(path)
-    df = spark.read.parquet(path)
-    _SCHEMAS[key] = df.schema
-    return df
+    """Lazily read the table ``name`` of ``folder``, with the schema its files have now."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)

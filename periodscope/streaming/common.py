@@ -9,10 +9,15 @@ the same folder instead of adding rows twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from periodscope.sources.versions import is_file
+
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,23 +34,28 @@ def parquet_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     base = path.rstrip("/")
-    files = spark.read.schema(schema).parquet(base).inputFiles()
     name = base.rsplit("/", 1)[-1]
-    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+    if is_file(spark, base):
         parent = base.rsplit("/", 1)[0] if "/" in base else "."
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(base)
 
 
-def prefer_rocksdb_state(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session already chose one.
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Start queries with the RocksDB state store unless the session already chose one.
 
     Large keyed state (every distinct row, every running total) then lives
     on local disk with checkpointed snapshots instead of executor heap.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+    before = spark.conf.get(key, DEFAULT_STATE_STORE)
+    if before == DEFAULT_STATE_STORE:
         spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff_multisets, rows_of_spark
 from conftest import scale_folder
+from periodscope.sources.versions import current_version
 from periodscope.operators import growth, prepare, stats
 from periodscope.operators import periods as P
 from periodscope.plans import jobs
@@ -148,10 +149,10 @@ def test_empty_input(spark):
 def test_study_rerun_replaces_outputs(spark, scratch):
     folder = scale_folder("sf0.001")
     first = rows_of_spark(run_study(spark, folder, scratch))
-    rates_before = spark.read.parquet(f"{scratch}/award_rates").count()
+    rates_before = spark.read.parquet(f"{current_version(spark, scratch)}/award_rates").count()
     second = rows_of_spark(run_study(spark, folder, scratch))
     assert diff_multisets(first, second) is None
-    assert spark.read.parquet(f"{scratch}/award_rates").count() == rates_before
+    assert spark.read.parquet(f"{current_version(spark, scratch)}/award_rates").count() == rates_before
     assert spark.read.parquet(f"{scratch}/enrich_entries").count() == Study.from_folder(spark, folder).facts.count()
 
 
