@@ -17,7 +17,9 @@ size the tokenizer fixes.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,8 +40,13 @@ def words_of(text: bytes) -> list[bytes]:
     return text.split()
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
-    """Tokenizer from its JSON text, without truncation and padding."""
+    """Tokenizer from its JSON text, without truncation and padding; kept by each Python worker.
+
+    It runs in one thread: Spark already runs a task on every core, and each thread would keep memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
