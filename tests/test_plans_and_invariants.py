@@ -153,7 +153,7 @@ def test_study_rerun_replaces_outputs(spark, scratch):
     second = rows_of_spark(run_study(spark, folder, scratch))
     assert diff_multisets(first, second) is None
     assert spark.read.parquet(f"{current_version(spark, scratch)}/award_rates").count() == rates_before
-    assert spark.read.parquet(f"{scratch}/enrich_entries").count() == Study.from_folder(spark, folder).facts.count()
+    assert spark.read.parquet(f"{current_version(spark, scratch)}/enrich_entries").count() == Study.from_folder(spark, folder).facts.count()
 
 
 def test_late_report_tolerates_odd_editions(spark):
