@@ -10,8 +10,8 @@ positions:
 * Every other word travels with its number to the task that owns the word, is
   encoded there once, and joins its documents again.
 
-Documents travel in bundles of neighbours, as the compressed numbers of their words.  Decoding looks every id up in the vocabulary, whose
-size the tokenizer fixes.
+Documents travel in bundles of neighbours, as the compressed numbers of their words.
+Decoding looks every id up in the vocabulary, whose size the tokenizer fixes.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +31,29 @@ from tokenizers import Tokenizer
 
 #: Longer words are left to the join, so that the broadcast table is bounded in bytes.
 TABLE_WORD_BYTES = 48
-BUNDLE_BYTES = 1 << 21
+BUNDLE_BYTES = 1 << 23
 
 
-def words_of(text: bytes) -> list[bytes]:
-    """Runs between ASCII white space."""
-    return text.split()
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Runs between ASCII white space of all texts, as bytes, and their number in every text."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten()
+    real = pc.greater(pc.binary_length(words), 0)
+    before = np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False))]
+    offsets = split.offsets.to_numpy()
+    return words.filter(real).cast(pa.binary()), np.diff(before[offsets - offsets[0]])
+
+
+def bundled(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and end of neighbours that fit ``BUNDLE_BYTES`` together; a longer text stands alone."""
+    start = size = 0
+    for i, n in enumerate(pc.binary_length(texts).to_pylist()):
+        if i > start and size + n > BUNDLE_BYTES:
+            yield start, i
+            start, size = i, 0
+        size += n
+    if len(texts):
+        yield start, len(texts)
 
 
 @lru_cache(maxsize=1)
@@ -73,9 +89,11 @@ def frequent_words(docs: DataFrame, tokenizer_json: str, table_words: int, sampl
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [w for t in batch.column(0) for w in words_of(t.as_py() or b"") if len(w) <= TABLE_WORD_BYTES]
-            counts = pa.array(words, pa.binary()).value_counts()
-            yield pa.record_batch([counts.field("values"), counts.field("counts")], ["word", "n"])
+            texts = batch.column(0)
+            for start, stop in bundled(texts):
+                words, _ = split_words(texts[start:stop])
+                counts = words.filter(pc.less_equal(pc.binary_length(words), TABLE_WORD_BYTES)).value_counts()
+                yield pa.record_batch([counts.field("values"), counts.field("counts")], ["word", "n"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_json)
@@ -83,7 +101,7 @@ def frequent_words(docs: DataFrame, tokenizer_json: str, table_words: int, sampl
             ids = encode_words(tokenizer, batch.column(0).to_pylist())
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
 
-    sampled = docs.select(F.col("text").cast("string").cast("binary")).sample(sample, seed=7)
+    sampled = docs.select(F.coalesce(F.col("text").cast("string"), F.lit(""))).sample(sample, seed=7)
     top = sampled.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     top = top.orderBy(F.desc("n"), "word").limit(table_words).select("word")
     return top.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
@@ -99,13 +117,14 @@ def _column(table: pa.Table, name: str) -> pa.Array:
 class _Bundle:
     """Neighbouring documents: number of every word, and the words that the table lacks, numbered after it."""
 
-    def __init__(self, table: pa.Table, docs: list[int | None], texts: list[bytes]):
+    def __init__(self, table: pa.Table, docs: list[int | None], texts: pa.Array):
         self.docs = docs
-        key = hashlib.blake2b(repr(docs).encode() + b"\n".join(texts), digest_size=8)
+        words, lengths = split_words(texts)
+        self.lengths = lengths.tolist()
+        key = hashlib.blake2b(repr((docs, self.lengths)).encode(), digest_size=8)
+        for text in texts:
+            key.update(text.as_buffer())
         self.key = int.from_bytes(key.digest(), "little", signed=True)
-        split = [words_of(t) for t in texts]
-        self.lengths = list(map(len, split))
-        words = pa.array(chain.from_iterable(split), pa.binary())
         found = pc.index_in(words, value_set=_column(table, "word"))
         new = words.filter(found.is_null()).dictionary_encode()
         self.new = new.dictionary
@@ -114,18 +133,10 @@ class _Bundle:
 
     @classmethod
     def cut(cls, table: pa.Table, batch: pa.RecordBatch) -> Iterator["_Bundle"]:
-        """Bundles of a batch (doc_id, text): as many documents as fit ``BUNDLE_BYTES``, one at least."""
-        docs, texts, size = [], [], 0
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_py()
-            if docs and size + len(text) > BUNDLE_BYTES:
-                yield cls(table, docs, texts)
-                docs, texts, size = [], [], 0
-            docs.append(doc)
-            texts.append(text)
-            size += len(text)
-        if docs:
-            yield cls(table, docs, texts)
+        """Bundles of a batch (doc_id, text)."""
+        docs, texts = batch.columns
+        for start, stop in bundled(texts):
+            yield cls(table, docs[start:stop].to_pylist(), texts[start:stop])
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
@@ -165,7 +176,7 @@ def encode_documents(
     words = frequent_words(docs, tokenizer_json, table_words, sample)
     shared = docs.sparkSession.sparkContext.broadcast((words, pieces_of(load_tokenizer(tokenizer_json))))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.cast("binary").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
