@@ -244,14 +244,17 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 50_000, carry: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, max_group: int = 50_000, carry: bool = False, readable: bool = False
+) -> DataFrame:
     """Every document's text as UTF-8 bytes without repeated strings.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept`` (binary: what is left).
     All repeats are judged on the texts as given, and every copy goes, the first one included.  Strings never
     cross from one document to another.  Null texts are empty.  Rows that come twice repeat each other, so their
     texts go, from ``length`` bytes on.  Other columns are ignored; with ``carry`` the struct ``row`` holds
-    all columns of the document.
+    all columns of the document.  With ``readable``, characters of which only a part is left are taken out of ``kept``
+    too, which makes it valid UTF-8; the counts stay those of the repeats.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must exceed {ANCHOR} bytes")
@@ -281,7 +284,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 50_000,
                     text = expand(text)
                     runs = merged([(s["start"], s["stop"]) for s in spans or ()])
                     kept = b"".join(text[a:b] for a, b in zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(text)]))
-                    out.append((doc, len(text), len(text) - len(kept), len(runs), kept))
+                    removed = len(text) - len(kept)
+                    if readable and runs:
+                        kept = kept.decode("utf-8", "ignore").encode()
+                    out.append((doc, len(text), removed, len(runs), kept))
                 if out:
                     yield _rows(list(zip(*out)), KEPT).append_column("row", own.column(3))
 

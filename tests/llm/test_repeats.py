@@ -64,3 +64,13 @@ def test_long_texts_are_scanned_in_pieces(monkeypatch):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.removal_digests(repeats.remove_repeats(docs)).collect() == []
+
+
+def test_readable_texts_lose_cut_characters(spark):
+    """Made-up texts whose shared passage ends within a character: only its first byte is shared."""
+    same = "".join(chr(97 + i * i % 23) for i in range(300))
+    rows = [(1, f"one {same}é end"), (2, f"two {same}ê end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = repeats.remove_repeats(docs, length=200, readable=True).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == [(1, "one end"), (2, "two end")]
+    assert {r.n_removed for r in got} == {302}
