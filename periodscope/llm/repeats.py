@@ -143,6 +143,15 @@ def _same_document(a: DataFrame, b: DataFrame, how: str) -> DataFrame:
     return a.join(b, a.doc_id.eqNullSafe(b.doc_id_) & (a.text_key == b.text_key_), how).drop("doc_id_", "text_key_")
 
 
+def _among(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """Rows whose ``on`` is among ``keys``.
+
+    The keys are counted from the rows and lie where the rows' shuffle would put them.  Dealing them anew makes both
+    sides plain shuffles, of which Spark splits the part that a very frequent key fills.
+    """
+    return rows.join(keys.repartition(F.hash(*on)), on, "left_semi")
+
+
 def repeated_spans(texts: DataFrame, packed: DataFrame, length: int, max_group: int) -> DataFrame:
     """Stretches of bytes that repeated strings cover, possibly overlapping: ``doc_id``, ``text_key``, ``start``, ``stop``."""
 
@@ -203,12 +212,12 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, length: int, max_group:
     CUT = "key bigint, fragment binary, back int, doc_id bigint, text_key int, start int"
     found = texts.mapInArrow(scan, FOUND)
     often = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    repeated = found.join(often, "key", "left_semi").checkpoint()
+    repeated = _among(found, often, ["key"]).checkpoint()
     kinds = repeated.groupBy("key", "whole").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "start", "more", "back")).alias("one")
     )
     several = kinds.where("n > 1").select("key", "whole")
-    equal = repeated.join(several, ["key", "whole"], "left_semi").select(
+    equal = _among(repeated, several, ["key", "whole"]).select(
         *DOC, "start", (F.col("start") + F.col("more") + length).alias("stop")
     )
     groups = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -228,7 +237,7 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, length: int, max_group:
         else:
             windows = pieces.mapInArrow(each, f"a bigint, b bigint, {SPANS}")
             twice = windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b")
-            more = windows.join(twice, ["a", "b"], "left_semi").select(*DOC, "start", "stop")
+            more = _among(windows, twice, ["a", "b"]).select(*DOC, "start", "stop")
         spans_ = spans_.unionByName(more)
     return spans_
 
