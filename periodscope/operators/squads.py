@@ -2,7 +2,8 @@
 
 Two participants are linked when they share a podium place: the same year,
 event and non-NULL region, and the same medal tier.  Squads are the
-connected groups of that relation across all years.
+connected groups of that relation across all years, over all tiers together or
+within each tier.
 
 The graph is kept bipartite (participant - place) so no pairs inside a
 place are ever emitted: a place of n members has n edges, not n^2.  Labels
@@ -13,10 +14,15 @@ taking that participant's label is also valid), which shortens the number
 of rounds on long chains.  Every round is a few grouped aggregates and
 joins; the label table is checkpointed to the shared checkpoint folder so
 lineage stays short and a lost executor only repeats one round.
+
+Tables that are joined on a squad's label are dealt anew first.  Both sides of the
+join are then plain shuffles, of which Spark splits the part that one giant squad fills.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +34,12 @@ PLACE = ("year", "event", "region", "tier")
 def podium_edges(facts: DataFrame) -> DataFrame:
     """Distinct (participant_id, place) of medal rows in places shared by two or more people."""
     tier = (
-        F.when(F.col("gold") == 1, F.lit("gold"))
-        .when(F.col("silver") == 1, F.lit("silver"))
-        .when(F.col("bronze") == 1, F.lit("bronze"))
+        F.when(F.col("gold") == 1, F.lit("Gold"))
+        .when(F.col("silver") == 1, F.lit("Silver"))
+        .when(F.col("bronze") == 1, F.lit("Bronze"))
     )
     medals = (
-        facts.where(F.col("region").isNotNull() & F.col("year").isNotNull() & F.col("event").isNotNull())
+        facts.dropna(subset=["participant_id", "region", "year", "event"])
         .select("participant_id", "year", "event", "region", tier.alias("tier"))
         .where(F.col("tier").isNotNull())
         .distinct()
@@ -42,52 +48,73 @@ def podium_edges(facts: DataFrame) -> DataFrame:
     return medals.join(shared.select(*PLACE), list(PLACE), "left_semi")
 
 
-def propagate_min_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def propagate_min_labels(edges: DataFrame, labels: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One round: place minima, then participant minima, then one pointer jump."""
-    place_min = (
-        edges.join(labels, "participant_id")
-        .groupBy(*PLACE)
-        .agg(F.min("label").alias("place_label"))
-    )
-    stepped = (
-        edges.join(place_min, list(PLACE))
-        .groupBy("participant_id")
-        .agg(F.min("place_label").alias("label"))
-    )
-    hop = stepped.select(F.col("participant_id").alias("via"), F.col("label").alias("via_label"))
-    return stepped.join(hop, stepped.label == hop.via, "left").select(
-        "participant_id", F.least("label", F.coalesce("via_label", "label")).alias("label")
+    node = [*within, "participant_id"]
+    place_min = edges.join(labels, node).groupBy(*PLACE).agg(F.min("label").alias("place_label"))
+    stepped = edges.join(place_min, list(PLACE)).groupBy(*node).agg(F.min("place_label").alias("label"))
+    hop = stepped.select(*within, F.col("participant_id").alias("label"), F.col("label").alias("via_label"))
+    hop = hop.repartition(F.hash(*within, "label"))
+    return stepped.join(hop, [*within, "label"], "left").select(
+        *node, F.least("label", F.coalesce("via_label", "label")).alias("label")
     )
 
 
-def squad_components(facts: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Participant, squad id (smallest participant id of the squad) and squad size.
+def squad_labels(edges: DataFrame, within: Sequence[str] = (), max_rounds: int | None = None) -> DataFrame:
+    """Smallest participant id (``label``) of every participant's squad; squads never join across ``within``.
 
     Rounds run until no label changes; ``max_rounds`` is only a guard against
     a misbehaving input and raises rather than returning a partial answer.
     """
-    spark = facts.sparkSession
-    shared_dir(spark)
-    edges = podium_edges(facts).checkpoint()
-    labels = edges.select("participant_id").distinct().withColumn("label", F.col("participant_id")).checkpoint()
+    node = [*within, "participant_id"]
+    labels = edges.select(*node).distinct().withColumn("label", F.col("participant_id")).checkpoint()
     rounds = 0
     while True:
         rounds += 1
-        updated = propagate_min_labels(edges, labels).checkpoint()
+        updated = propagate_min_labels(edges, labels, within).checkpoint()
         changed = (
-            updated.join(labels.withColumnRenamed("label", "old_label"), "participant_id")
+            updated.join(labels.withColumnRenamed("label", "old_label"), node)
             .where(F.col("label") != F.col("old_label"))
             .limit(1)
             .count()
         )
         labels = updated
         if changed == 0:
-            break
+            return labels
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"labels still changing after {rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("squad_size"))
+
+
+def squad_components(facts: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Participant, squad id (smallest participant id of the squad) and squad size."""
+    shared_dir(facts.sparkSession)
+    labels = squad_labels(podium_edges(facts).checkpoint(), max_rounds=max_rounds)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("squad_size")).repartition(F.hash("label"))
     return labels.join(sizes, "label").select(
         "participant_id",
         F.col("label").cast("bigint").alias("squad_id"),
         F.col("squad_size").cast("bigint").alias("squad_size"),
     )
+
+
+def squad_components_by_tier(facts: DataFrame) -> DataFrame:
+    """Squads of each medal tier on its own, with their size and the number of podiums they shared.
+
+    Relay teams share many podiums; pairs that met by chance share one.  A podium is a (year, event).
+    """
+    shared_dir(facts.sparkSession)
+    edges = podium_edges(facts).checkpoint()
+    labels = squad_labels(edges, ("tier",))
+    squad = ["tier", "label"]
+    sizes = labels.groupBy(*squad).agg(F.count(F.lit(1)).alias("squad_size"))
+    podiums = (
+        edges.join(labels, ["tier", "participant_id"])
+        .select(*squad, "year", "event")
+        .distinct()
+        .groupBy(*squad)
+        .agg(F.count(F.lit(1)).alias("podiums"))
+    )
+    squads = sizes.join(podiums, squad).repartition(F.hash(*squad))
+    return labels.join(squads, squad).select(
+        "tier", "participant_id", F.col("label").cast("bigint").alias("squad_id"), "squad_size", "podiums"
+    )

@@ -13,16 +13,16 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from periodscope.operators import approx, growth, quality, rankings, squads, stats, teams
+from periodscope.operators import approx, forecast, growth, quality, rankings, squads, stats, teams
 from periodscope.operators import periods as P
 from periodscope.operators.prepare import entry_awards as entry_awards_op
 from periodscope.operators.growth import keep_regions
-from periodscope.plans import run
+from periodscope.plans import refresh, run
 from periodscope.plans.study import Study
 from periodscope.session import stream_home, table_home
 from periodscope.sources import entry_files
 from periodscope.sources import sinks
-from periodscope.sources.tables import read_table, table_path
+from periodscope.sources.tables import StudyTables, read_table, table_path
 from periodscope.spec import DEFAULT_SPEC
 from periodscope.streaming import aggregates, common, dedupe, ingest
 
@@ -345,6 +345,16 @@ def squad_components(spark: SparkSession, folder: str) -> DataFrame:
     return squads.squad_components(_study(spark, folder).facts)
 
 
+def squad_components_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Squads within each medal tier, to tell relay teams from pairs that share a podium by chance."""
+    return squads.squad_components_by_tier(_study(spark, folder).facts)
+
+
+def award_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Awards of the last studied year as forecast from the earlier ones, beside those won."""
+    return forecast.award_forecast(_study(spark, folder).facts, max(DEFAULT_SPEC.snapshot_years))
+
+
 # Delivered files ---------------------------------------------------------------
 
 
@@ -374,6 +384,17 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return entry_files.redelivered_files(read_table(spark, folder, "entry_lines"))
 
 
+def delivered_study_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the delivered files into the study; return how each region's growth score moved."""
+    return refresh.refresh_study(
+        spark,
+        StudyTables.load(spark, folder),
+        read_table(spark, folder, "entry_lines"),
+        table_home(spark, "study_refresh", folder),
+        DEFAULT_SPEC,
+    )
+
+
 # Streaming ---------------------------------------------------------------------
 
 

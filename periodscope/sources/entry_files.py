@@ -8,9 +8,9 @@ doubled quote inside standing for one), so the work is spread over all
 lines of all files, however large one file is, and stays in the JVM.
 
 Line 1 of every file is the header of the delivery layout
-(``ENTRY_FILE_HEADER``); a leading byte-order mark on it is ignored, a
-trailing carriage return is dropped from every line, and blank lines are
-skipped.
+(``ENTRY_FILE_HEADER``), and a file with another header stops the job.  A
+leading byte-order mark on the header is ignored, a trailing carriage return
+is dropped from every line, and blank lines are skipped.
 
 ``redelivered_files`` finds files whose content repeats an earlier
 delivery.  Files are first grouped by an order-aware additive fingerprint
@@ -25,6 +25,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodscope.functions.expressions import lookup_join
+from periodscope.session import shared_dir
+
 # Column layout of a delivered file, in header order.
 ENTRY_FILE_COLUMNS = (
     "participant_id",
@@ -64,6 +67,17 @@ def _line_text() -> Column:
     return F.regexp_replace(F.col("line"), "\r\\z", "")
 
 
+def _is_data_line() -> Column:
+    """Whether a line follows its file's header; a header of another layout stops the job."""
+    header = F.ltrim(_line_text(), F.lit("\ufeff"))
+    message = F.concat(F.lit("unexpected header in "), F.coalesce("file_name", F.lit("a file without a name")), F.lit(": "), header)
+    return (
+        F.when(F.col("line_no") > 1, True)
+        .when((F.col("line_no") == 1) & (header != ENTRY_FILE_HEADER), F.raise_error(message).cast("boolean"))
+        .otherwise(False)
+    )
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     value = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -80,7 +94,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     The costly expressions (the grammar match, the split, the unquoting)
     run once per line; the checks only index into the resulting array.
     """
-    data = lines.where(F.col("line_no") > 1).withColumn("text", _line_text()).where(F.col("text") != "")
+    data = lines.where(_is_data_line()).withColumn("text", _line_text()).where(F.col("text") != "")
     split = data.withColumn("grammar_ok", F.col("text").rlike(LINE_GRAMMAR)).withColumn(
         "quotes", _quote_count(F.col("text"))
     )
@@ -155,10 +169,17 @@ def _earliest_per_group(files: DataFrame) -> DataFrame:
 
 
 def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Pairs (file_name, original_file) whose lines are equal at every line number."""
-    member = lines.select("file_name", "line_no", "line").join(pairs.select("file_name", "original_file"), "file_name")
-    origin = lines.select(
-        F.col("file_name").alias("original_file"), "line_no", F.col("line").alias("original_line")
+    """Pairs (file_name, original_file) whose lines are equal at every line number.
+
+    Only the lines of candidate files and of their originals are moved.
+    """
+    member = lookup_join(
+        lines.select(F.col("file_name").alias("name"), "line_no", "line"), pairs.drop("lines"), "name", "file_name", "inner"
+    )
+    originals = pairs.select(F.col("original_file").alias("wanted")).distinct()
+    origin = lookup_join(
+        lines.select(F.col("file_name").alias("original_file"), "line_no", F.col("line").alias("original_line")),
+        originals, "original_file", "wanted", "left_semi",
     )
     matched = (
         member.join(origin, ["original_file", "line_no"], "inner")
@@ -170,16 +191,21 @@ def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def redelivered_files(lines: DataFrame) -> DataFrame:
-    """Files repeating an earlier delivery: file_name, original_file and number of lines."""
-    files = file_fingerprints(lines)
+    """Files repeating an earlier delivery: file_name, original_file and number of lines.
+
+    The table of files is checkpointed, so the lines are read once for the fingerprints and once more on
+    each side of the comparison.
+    """
+    shared_dir(lines.sparkSession)
+    files = file_fingerprints(lines).checkpoint()
     found = None
     remaining = files
     while True:
         ranked = _earliest_per_group(remaining)
         pairs = ranked.where(F.col("file_name") != F.col("original_file")).select(
             "file_name", "original_file", "lines"
-        )
-        ok = _verified(lines, pairs).select("file_name", "original_file", "lines")
+        ).checkpoint()
+        ok = _verified(lines, pairs).select("file_name", "original_file", "lines").checkpoint()
         found = ok if found is None else found.unionByName(ok)
         # Candidates that failed the line check collided with the fingerprint of their group;
         # they are regrouped among themselves, so their own earliest file becomes the origin.

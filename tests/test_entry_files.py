@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import duckdb
+import pytest
 
 import brute
 from conftest import scale_folder
@@ -172,3 +173,10 @@ def test_redelivery_statement_agrees(spark):
     got = redelivered_files(rows_of(spark, rows))
     assert list(got.columns) == list(columns)
     assert diff_multisets(rows_of_spark(got), expected) is None and len(expected) == 2
+
+
+def test_other_header_stops_the_job(spark):
+    moved = ",".join(reversed(ENTRY_FILE_HEADER.split(",")))
+    parsed, _ = parse_entry_lines(rows_of(spark, [("moved.csv", 1, moved, T0), ("moved.csv", 2, GOOD, T0)]))
+    with pytest.raises(Exception, match="unexpected header in moved.csv"):
+        parsed.collect()
