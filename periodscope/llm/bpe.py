@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -56,6 +56,19 @@ def bundled(texts: pa.Array) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def tidy(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on a task's batches, after which Arrow's spare memory goes back to the system.
+
+    Python workers outlive their tasks; without this each would hold on to the most it ever used.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
     """Tokenizer from its JSON text, without truncation and padding; kept by each Python worker.
@@ -102,10 +115,10 @@ def frequent_words(docs: DataFrame, tokenizer_json: str, table_words: int, sampl
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
 
     sampled = docs.select(F.coalesce(F.col("text").cast("string"), F.lit(""))).sample(sample, seed=7)
-    top = sampled.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    top = sampled.mapInArrow(tidy(count), "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     top = top.orderBy(F.desc("n"), "word").limit(table_words).select("word")
     return top.repartition(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        encode, "word binary, ids binary"
+        tidy(encode), "word binary, ids binary"
     ).toArrow().combine_chunks()
 
 
@@ -226,16 +239,16 @@ def encode_documents(
 
     kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary()]
     encoded = (
-        rows.mapInArrow(rare, "bundle bigint, number int, word binary")
+        rows.mapInArrow(tidy(rare), "bundle bigint, number int, word binary")
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(encode, "bundle bigint, numbered binary")
+        .mapInArrow(tidy(encode), "bundle bigint, numbered binary")
         .groupBy("bundle")
         .agg(F.collect_list("numbered").alias("own"))
     )
-    bundles = rows.mapInArrow(pack, "bundle bigint, docs array<bigint>, lengths array<int>, n_new int, packed binary")
+    bundles = rows.mapInArrow(tidy(pack), "bundle bigint, docs array<bigint>, lengths array<int>, n_new int, packed binary")
     return bundles.join(encoded, "bundle", "left").select("docs", "lengths", "n_new", "packed", "own").mapInArrow(
-        place, "doc_id bigint, ids binary, n_tokens bigint, decoded string"
+        tidy(place), "doc_id bigint, ids binary, n_tokens bigint, decoded string"
     )
 
 
