@@ -406,17 +406,23 @@ def _stored_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFra
         return spark.createDataFrame([], like.schema)
 
 
+def _published_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Totals that a stream last published at ``path``, or no rows when it has published none."""
+    stored = sinks.stored_table(spark, path)
+    return spark.createDataFrame([], like.schema) if stored is None else stored
+
+
 def streaming_award_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Read entries as a stream and keep the award leaderboard; return the published totals."""
     path = table_path(folder, "entries")
-    home = stream_home(spark, "award_totals", path)
+    home = stream_home(spark, "published_awards", path)
     stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
     totals = aggregates.award_totals(
         stream, read_table(spark, folder, "committees"), read_table(spark, folder, "study_groups")
     )
     aggregates.publish_totals(totals, f"{home}/totals", f"{home}/checkpoint")
     like = rankings.award_leaderboard(_study(spark, folder).facts)
-    return _stored_or_empty(spark, f"{home}/totals", like).orderBy(
+    return _published_or_empty(spark, f"{home}/totals", like).orderBy(
         F.col("total_awards").desc(), F.col("region").asc_nulls_last()
     )
 
@@ -424,11 +430,11 @@ def streaming_award_totals(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_daily_entry_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Read entries as a stream and count rows and awards per day of loading."""
     path = table_path(folder, "entries")
-    home = stream_home(spark, "daily_counts", path)
+    home = stream_home(spark, "published_days", path)
     stream = common.parquet_stream(spark, path, spark.read.parquet(path).schema)
     aggregates.publish_totals(aggregates.daily_counts(stream), f"{home}/totals", f"{home}/checkpoint")
     like = aggregates.daily_counts(read_table(spark, folder, "entries"))
-    return _stored_or_empty(spark, f"{home}/totals", like).orderBy("day_start")
+    return _published_or_empty(spark, f"{home}/totals", like).orderBy("day_start")
 
 
 def streaming_distinct_entries(spark: SparkSession, folder: str) -> DataFrame:

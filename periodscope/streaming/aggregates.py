@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from periodscope.operators.prepare import awards_col, clean_entries, enrich_entries
 from periodscope.operators.quality import is_award
+from periodscope.sources.sinks import replace_table
 from periodscope.spec import DEFAULT_SPEC, StudySpec
 from periodscope.streaming.common import run_until_caught_up
 
@@ -49,10 +50,13 @@ def daily_counts(entries: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFram
 
 def publish_totals(aggregate: DataFrame, output: str, checkpoint: str, available_now: bool = True,
                    processing_time: str | None = None):
-    """Run a streaming aggregate, rewriting the full result at ``output`` after every batch."""
+    """Run a streaming aggregate, replacing the full result at ``output`` after every batch.
+
+    ``sinks.stored_table`` reads the last complete result, also while or after a later write fails.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        replace_table(batch, output)
 
     writer = (
         aggregate.writeStream.outputMode("complete")

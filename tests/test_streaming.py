@@ -17,6 +17,7 @@ from conftest import scale_folder
 from periodscope.operators import quality, rankings
 from periodscope.plans.study import Study
 from periodscope.sources.entry_files import parse_entry_lines
+from periodscope.sources.sinks import stored_table
 from periodscope.sources.tables import read_table
 from periodscope.streaming import aggregates, dedupe, ingest
 from periodscope.streaming.common import parquet_stream
@@ -63,7 +64,7 @@ def test_award_totals_restart(spark, scratch):
     replay_last_batch(ck)
     run()
     expected = rankings.award_leaderboard(Study.from_folder(spark, folder).facts)
-    assert diff_multisets(rows_of_spark(spark.read.parquet(out)), rows_of_spark(expected)) is None
+    assert diff_multisets(rows_of_spark(stored_table(spark, out)), rows_of_spark(expected)) is None
 
 
 def test_daily_counts_late_rows(spark, scratch):
@@ -81,7 +82,7 @@ def test_daily_counts_late_rows(spark, scratch):
     replay_last_batch(ck)
     run()
     expected = aggregates.daily_counts(entries)
-    assert diff_multisets(rows_of_spark(spark.read.parquet(out)), rows_of_spark(expected)) is None
+    assert diff_multisets(rows_of_spark(stored_table(spark, out)), rows_of_spark(expected)) is None
 
 
 def test_distinct_rows_across_restarts(spark, scratch):
