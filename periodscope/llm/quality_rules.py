@@ -2,12 +2,13 @@
 
 Measures of every text feed three rules: the share of symbols, of repeated lines and of
 repeated phrases.  A document is rejected where a share exceeds the
-cutoff of its stratum.  Labelled documents decide the cutoffs: from lenient to strict,
-a cutoff is certified while an exact binomial test shows that it rejects
-no more than the allowed share of good documents.  Tests in a fixed order need no
-correction among themselves; over rules and strata the error is split evenly
-(Bonferroni).  Among the certified cutoffs the one that best separates poor from
-good documents is taken.
+cutoff of its stratum.  The cutoffs of a stratum are learned together: every share is ranked by how
+much more often poor documents reach it than others do, and a document's rank is the highest of its shares.
+From the highest rank down, a rank is certified while an exact binomial test on labelled documents shows
+that rejecting all above it costs no more than the allowed share of good documents.  Tests in a
+fixed order need no correction among themselves, and the order does not depend on the good documents
+that are tested.  The error is split evenly (Bonferroni) over the strata with enough labels for a certificate.
+Among the certified ranks the one that best separates poor from good documents is taken.
 """
 
 from __future__ import annotations
@@ -85,9 +86,9 @@ def _sum_terms(ks: range, n: int, p: float) -> float:
 
 
 def certified_cutoff(good: list[int], poor: list[int], allowed: float, error: float) -> int | None:
-    """Best cutoff of one rule in one stratum, in steps, or None.
+    """Best cutoff of one stratum, as a rank, or None.
 
-    ``good`` and ``poor`` count labelled documents per step of the share; a cutoff c rejects steps above c.
+    ``good`` and ``poor`` count labelled documents per rank; a cutoff c rejects ranks above c.
     """
     good_above = [*accumulate(reversed(good))][::-1]
     poor_above = [*accumulate(reversed(poor))][::-1]
@@ -109,26 +110,70 @@ def _step(rule: str) -> F.Column:
     return F.when(base > 0, F.least(F.ceil(top * STEPS / base), F.lit(STEPS))).otherwise(0).cast("int")
 
 
+def share_ranks(poor: dict[str, list[int]], others: dict[str, list[int]]) -> dict[str, list[int]]:
+    """Rank of every step of every rule: the more poor documents reach it for each other one, the higher.
+
+    Both arguments count documents per step.  Ranks never fall from one step to the next, and step 0 has rank 0.
+    """
+    lifts = {}
+    for rule in RULES:
+        reach = ([*accumulate(reversed(counts[rule]))][::-1] for counts in (poor, others))
+        lifts[rule] = [*accumulate((p / (o + 1) for p, o in zip(*reach)), max)]
+    place = {lift: i for i, lift in enumerate(sorted({x for row in lifts.values() for x in row}))}
+    return {rule: [place[x] for x in row] for rule, row in lifts.items()}
+
+
+def certifiable(good: dict[str, int], allowed: float, error: float) -> list[str]:
+    """The strata with enough good labels to certify a cutoff that rejects none of them, sharing the error evenly."""
+    order = sorted(good, key=lambda s: (-good[s], s))
+    enough = 0
+    while enough < len(order) and binomial_tail(0, good[order[enough]], allowed) <= error / (enough + 1):
+        enough += 1
+    return order[:enough]
+
+
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejection: float, error: float) -> dict:
-    """Cutoff in steps by (stratum, rule), from per-stratum histograms of the labelled documents."""
+    """Cutoff in steps by (stratum, rule), from per-stratum histograms of the documents."""
     judged = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    steps = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), _step(r).alias("step")) for r in RULES))).alias("x")
-    counts = (
-        measured.where("not base_failed")
-        .join(judged, "doc_id")
-        .select("stratum", "quality", steps)
-        .groupBy("stratum", "x.rule", "x.step")
-        .agg(F.count_if(F.col("quality") > 0).alias("good"), F.count_if(F.col("quality") <= 0).alias("poor"))
-        .collect()
-    )
-    tables: dict = {}
-    for r in counts:
-        good, poor = tables.setdefault((r.stratum, r.rule), ([0] * (STEPS + 1), [0] * (STEPS + 1)))
-        good[r.step] += r.good
-        poor[r.step] += r.poor
-    allowed = max_false_rejection / len(RULES)
-    found = {k: certified_cutoff(*t, allowed, error / len(tables)) for k, t in tables.items()}
-    return {k: c for k, c in found.items() if c is not None}
+    passed = measured.where("not base_failed")
+    labelled = passed.join(judged, "doc_id").select("stratum", (F.col("quality") > 0).alias("good"), *(_step(r).alias(r) for r in RULES))
+
+    def by_step(rows: DataFrame, *keys: str) -> list:
+        steps = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.col(r).alias("step")) for r in RULES))).alias("x")
+        return rows.select(*keys, steps).groupBy(*keys, "x.rule", "x.step").agg(F.count(F.lit(1)).alias("n")).collect()
+
+    def table() -> dict[str, list[int]]:
+        return {r: [0] * (STEPS + 1) for r in RULES}
+
+    good, poor, unjudged = {}, {}, table()
+    for r in by_step(passed.select(*(_step(r).alias(r) for r in RULES))):
+        unjudged[r.rule][r.step] += r.n
+    for r in by_step(labelled, "stratum", "good"):
+        (good if r.good else poor).setdefault(r.stratum, table())[r.rule][r.step] += r.n
+        if not r.good:
+            unjudged[r.rule][r.step] -= r.n
+    chosen = certifiable({s: sum(good[s]["symbols"]) for s in good if s in poor}, max_false_rejection, error)
+    if not chosen:
+        return {}
+    ranks = {}
+    for s in chosen:
+        # the stratum's own good documents are left for the test
+        others = {r: [n - own for n, own in zip(unjudged[r], good[s][r])] for r in RULES}
+        ranks[s] = share_ranks(poor[s], others)
+    spark = measured.sparkSession
+    kind = "stratum string, " + ", ".join(f"{r}_ranks array<int>" for r in RULES)
+    lookup = spark.createDataFrame([(s, *(ranks[s][r] for r in RULES)) for s in chosen], kind)
+    rank = F.greatest(*(F.get(f"{r}_ranks", F.col(r)) for r in RULES)).alias("rank")
+    counts = labelled.join(F.broadcast(lookup), "stratum").groupBy("stratum", "good", rank).agg(F.count(F.lit(1)).alias("n"))
+    tables = {s: ([0] * (top + 1), [0] * (top + 1)) for s in chosen for top in [max(map(max, ranks[s].values()))]}
+    for r in counts.collect():
+        tables[r.stratum][not r.good][r.rank] += r.n
+    found = {}
+    for s, (own_good, own_poor) in tables.items():
+        cutoff = certified_cutoff(own_good, own_poor, max_false_rejection, error / len(chosen))
+        if cutoff is not None:
+            found |= {(s, r): sum(x <= cutoff for x in ranks[s][r]) - 1 for r in RULES}
+    return {k: c for k, c in found.items() if c < STEPS}
 
 
 def apply_rules(

@@ -48,3 +48,24 @@ def test_cutoffs_reject_poor_texts_and_spare_good_ones(spark):
         assert got[i].kept == (bool(i % 5) or lang is None)
     assert qr.apply_rules(docs.limit(0), marks).count() == 0
     assert qr.apply_rules(docs, marks.limit(0)).where("kept").count() == 4000
+
+
+def test_a_few_hundred_good_labels_certify_cutoffs_of_several_rules(spark):
+    # Invented texts: poor ones carry symbols or repeat lines; some good ones repeat a phrase.
+    rng = random.Random(6)
+    rows = []
+    for i in range(1300):
+        lang = "aa" if i < 600 else "bb" if i < 1200 else "cc"
+        words = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        if i % 10 == 0:
+            words = [w + "%" for w in words]
+        elif i % 10 == 5:
+            words[9::10] = ["\nsame line\n"] * 6
+        elif i % 10 == 1:
+            words[3:6] = words[:3]
+        rows.append((i, " ".join(words), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    marks = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(1300)], "doc_id long, quality int")
+    got = {r.doc_id: r.kept for r in qr.apply_rules(docs, marks).collect()}
+    # "cc" has too few labels for a certificate
+    assert got == {i: i % 5 > 0 or i >= 1200 for i in range(1300)}
