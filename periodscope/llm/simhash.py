@@ -211,3 +211,31 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     return marked.join(component, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def surplus_rows(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """The row keys to act on so that one row of each component of near-copies is left.
+
+    ``docs`` has ``row_key`` beside ``doc_id`` and ``text``; rows that share a key have the same id and text.
+    A component keeps the row with the smallest doc_id, then the smallest key; rows without an id come last.
+    Returned are ``row_key`` and ``chosen``: false for keys whose rows all go, true for
+    a key that is kept but comes more than once.  Keys that are kept and come once are not listed.
+    """
+    shared_dir(docs.sparkSession)
+
+    @F.arrow_udf("bigint")
+    def fp(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], np.uint64).view(np.int64))
+
+    marked = docs.select("row_key", F.col("doc_id").cast("bigint").alias("doc_id"), fp(F.col("text").cast("string")).alias("fp"))
+    rows = marked.groupBy("row_key", "doc_id", "fp").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")
+    groups = rows.groupBy("fp").agg(F.min(order).alias("first"))
+    roots = connected_components(fingerprint_links(groups, max_bits))
+    placed = groups.join(roots, groups.fp == roots.node, "left").select("first", F.coalesce("root", "fp").alias("root"))
+    chosen = placed.groupBy("root").agg(F.min("first").alias("first")).select("first.row_key", F.lit(True).alias("chosen"))
+    return (
+        rows.join(chosen, "row_key", "left")
+        .where("chosen is null or n > 1")
+        .select("row_key", F.coalesce("chosen", F.lit(False)).alias("chosen"))
+    )
