@@ -6,8 +6,11 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from periodscope.llm import bpe, decontaminate, language, main_text, quality, quality_rules, repeats, simhash, toxicity
+from periodscope.llm import (
+    bpe, decontaminate, language, main_text, packing, quality, quality_rules, repeats, simhash, toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +68,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     return toxicity.score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's token ids in training sequences of 4096 tokens, with a checksum of the ids."""
+    pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
