@@ -48,11 +48,13 @@ def podium_edges(facts: DataFrame) -> DataFrame:
     return medals.join(shared.select(*PLACE), list(PLACE), "left_semi")
 
 
-def propagate_min_labels(edges: DataFrame, labels: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def propagate_min_labels(
+    edges: DataFrame, labels: DataFrame, within: Sequence[str] = (), place: Sequence[str] = PLACE
+) -> DataFrame:
     """One round: place minima, then participant minima, then one pointer jump."""
     node = [*within, "participant_id"]
-    place_min = edges.join(labels, node).groupBy(*PLACE).agg(F.min("label").alias("place_label"))
-    stepped = edges.join(place_min, list(PLACE)).groupBy(*node).agg(F.min("place_label").alias("label"))
+    place_min = edges.join(labels, node).groupBy(*place).agg(F.min("label").alias("place_label"))
+    stepped = edges.join(place_min, list(place)).groupBy(*node).agg(F.min("place_label").alias("label"))
     hop = stepped.select(*within, F.col("participant_id").alias("label"), F.col("label").alias("via_label"))
     hop = hop.repartition(F.hash(*within, "label"))
     return stepped.join(hop, [*within, "label"], "left").select(
@@ -60,9 +62,13 @@ def propagate_min_labels(edges: DataFrame, labels: DataFrame, within: Sequence[s
     )
 
 
-def squad_labels(edges: DataFrame, within: Sequence[str] = (), max_rounds: int | None = None) -> DataFrame:
+def squad_labels(
+    edges: DataFrame, within: Sequence[str] = (), max_rounds: int | None = None, place: Sequence[str] = PLACE
+) -> DataFrame:
     """Smallest participant id (``label``) of every participant's squad; squads never join across ``within``.
 
+    ``place`` names the columns by which the edges link participants.
+
     Rounds run until no label changes; ``max_rounds`` is only a guard against
     a misbehaving input and raises rather than returning a partial answer.
     """
@@ -71,7 +77,7 @@ def squad_labels(edges: DataFrame, within: Sequence[str] = (), max_rounds: int |
     rounds = 0
     while True:
         rounds += 1
-        updated = propagate_min_labels(edges, labels, within).checkpoint()
+        updated = propagate_min_labels(edges, labels, within, place).checkpoint()
         changed = (
             updated.join(labels.withColumnRenamed("label", "old_label"), node)
             .where(F.col("label") != F.col("old_label"))

@@ -133,9 +133,14 @@ def left_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     return R.left_lookup_join(s.clean.select("participant_id", "code", "year"), s.tables.committees.select("code", "region"), "code")
 
 
+def _stored_periods(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The period aggregates, stored for ``job``, which reads them several times and the facts once."""
+    return sinks.replace_table(_study(spark, folder).periods, f"{table_home(spark, 'blocks', folder)}/{job}_periods")
+
+
 def inner_multikey_join(spark: SparkSession, folder: str) -> DataFrame:
     """The balanced panel built by joining the three period slices on (region, event)."""
-    return P.balanced_panel_by_join(_study(spark, folder).periods)
+    return P.balanced_panel_by_join(_stored_periods(spark, folder, "inner_multikey_join"))
 
 
 def inner_fanout_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +159,7 @@ def semi_join_subquery(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_join_scalar(spark: SparkSession, folder: str) -> DataFrame:
     """Every log-log point with the global means attached."""
-    points = stats.log_log_points(_study(spark, folder).periods)
+    points = stats.log_log_points(_stored_periods(spark, folder, "cross_join_scalar"))
     means = points.agg(F.avg("log_awards").alias("mean_log_awards"), F.avg("log_entries").alias("mean_log_entries"))
     return R.attach_scalars(points, means)
 
@@ -247,7 +252,7 @@ def limit_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_all_positional(spark: SparkSession, folder: str) -> DataFrame:
     """The three period slices stacked by position, as the regression input of the study."""
-    periods = _study(spark, folder).periods
+    periods = _stored_periods(spark, folder, "union_all_positional")
     slices = [
         periods.where(F.col("period") == p).select(
             "region", "category", "event", F.col("awards").alias(f"awards_{p}"), F.col("entries").alias(f"entries_{p}")

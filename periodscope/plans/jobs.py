@@ -13,11 +13,12 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from periodscope.operators import approx, forecast, growth, quality, rankings, squads, stats, teams
+from periodscope.operators import approx, eras, forecast, growth, identity, quality, rankings, repair, squads, stats, strength
+from periodscope.operators import successors, synthetic, teams
 from periodscope.operators import periods as P
 from periodscope.operators.prepare import entry_awards as entry_awards_op
 from periodscope.operators.growth import keep_regions
-from periodscope.plans import refresh, run
+from periodscope.plans import cube, refresh, run
 from periodscope.plans.study import Study
 from periodscope.session import stream_home, table_home
 from periodscope.sources import entry_files
@@ -355,6 +356,57 @@ def award_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.award_forecast(_study(spark, folder).facts, max(DEFAULT_SPEC.snapshot_years))
 
 
+def duplicate_participants(spark: SparkSession, folder: str) -> DataFrame:
+    """Participants who are probably recorded under several ids, to count people instead of records."""
+    return identity.duplicate_participants(read_table(spark, folder, "entries"))
+
+
+# Beyond the study's own reports --------------------------------------------------
+
+
+def repair_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the entries with missing and misspelt values restored where other values settle them; the raw table stays."""
+    repaired = repair.repair_entries(read_table(spark, folder, "entries"))
+    return sinks.replace_table(repaired, f"{table_home(spark, 'repair', folder)}/entries")
+
+
+def entry_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the entries after late disqualifications; return how each edition's medal table changes.
+
+    Until a list of disqualifications is delivered, every fiftieth participant id stands in for it.
+    """
+    tables = StudyTables.load(spark, folder)
+    corrected = sinks.replace_table(
+        repair.correct_awards(tables.entries, F.col("participant_id") % 50 == 0), f"{table_home(spark, 'corrections', folder)}/entries"
+    )
+    return repair.medal_changes(corrected, tables.committees, tables.study_groups)
+
+
+def renamed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the participants of dropped events went, to find events that go on under another name."""
+    return successors.renamed_events(read_table(spark, folder, "entries"))
+
+
+def award_eras(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's winter history divided into eras of steady award rates."""
+    tables = StudyTables.load(spark, folder)
+    return eras.award_eras(tables.entries, tables.committees, tables.study_groups)
+
+
+def region_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of each region before, in and after the pivot, judged by whom its entrants beat."""
+    return strength.region_strength(_study(spark, folder).facts)
+
+
+def bloc_synthetic_control(spark: SparkSession, folder: str) -> DataFrame:
+    """The bloc's yearly award rate beside a mix of regions that matched it before the pivot; stores the mix."""
+    s = _study(spark, folder)
+    label = s.bloc_label.agg(F.min("label")).first()[0]
+    gaps, weights = synthetic.synthetic_control(s.facts, label, s.spec)
+    sinks.replace_table(weights, f"{table_home(spark, 'synthetic_control', folder)}/weights")
+    return gaps
+
+
 # Delivered files ---------------------------------------------------------------
 
 
@@ -395,6 +447,11 @@ def delivered_study_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def study_cube_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored summary by region, category and year up to date with the delivered files; return it."""
+    return cube.refresh_cube(spark, folder, read_table(spark, folder, "entry_lines"), table_home(spark, "study_cube", folder))
+
+
 # Streaming ---------------------------------------------------------------------
 
 

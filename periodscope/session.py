@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from periodscope.sources import versions
 
@@ -60,6 +60,11 @@ def table_home(spark: SparkSession, job: str, source: str) -> str:
     return f"{stable_root(spark)}/periodscope/tables/{job}/{input_tag(source)}"
 
 
+def files_under(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every file of the tables at ``paths`` with its time and length, which tell whether it was rewritten."""
+    return spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+
+
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder for the checkpoint and output of a streaming job over the files of ``source``.
 
@@ -67,7 +72,7 @@ def stream_home(spark: SparkSession, job: str, source: str) -> str:
     stream may have read was rewritten or removed, its rows cannot be taken back, so a new folder starts.
     """
     home = f"{stable_root(spark)}/periodscope/streams/{job}/{input_tag(source)}"
-    files = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    files = files_under(spark, [source])
     number = versions.read_number(spark, f"{home}/generation")
     if number and spark.read.parquet(f"{home}/{number}/files").exceptAll(files).limit(1).count():
         number += 1
