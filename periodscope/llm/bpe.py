@@ -28,6 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 #: Longer words are left to the join, so that the broadcast table is bounded in bytes.
 TABLE_WORD_BYTES = 48
@@ -85,7 +86,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     """Ids of every word as little-endian unsigned 32-bit integers."""
     found = tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
-    return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in found]
+    return [np.array(e.ids, "<u4").tobytes() for e in found]
 
 
 def pieces_of(tokenizer: Tokenizer) -> pa.Array:
@@ -127,10 +128,36 @@ def _column(table: pa.Table, name: str) -> pa.Array:
     return table[name].chunk(0) if table.num_rows else pa.array([], kind)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+
+
+class WordTable:
+    """The frequent words with their ids, found by sorted hashes, which cost each worker far less memory than a hash table."""
+
+    def __init__(self, table: pa.Table):
+        self.words, self.ids = _column(table, "word"), _column(table, "ids")
+        hashes = word_hashes(self.words)
+        self.order = np.argsort(hashes).astype(np.int32)
+        self.hashes = hashes[self.order]
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Number of each word in the table, or -1."""
+        if not len(self) or not len(words):
+            return np.full(len(words), -1)
+        place = np.minimum(np.searchsorted(self.hashes, word_hashes(words)), len(self) - 1)
+        found = self.order[place]
+        same = pc.equal(self.words.take(pa.array(found)), words).to_numpy(zero_copy_only=False)
+        return np.where(same, found, -1)
+
+
 class _Bundle:
     """Neighbouring documents: number of every word, and the words that the table lacks, numbered after it."""
 
-    def __init__(self, table: pa.Table, docs: list[int | None], texts: pa.Array):
+    def __init__(self, table: WordTable, docs: list[int | None], texts: pa.Array):
         self.docs = docs
         words, lengths = split_words(texts)
         self.lengths = lengths.tolist()
@@ -138,14 +165,16 @@ class _Bundle:
         for text in texts:
             key.update(text.as_buffer())
         self.key = int.from_bytes(key.digest(), "little", signed=True)
-        found = pc.index_in(words, value_set=_column(table, "word"))
-        new = words.filter(found.is_null()).dictionary_encode()
-        self.new = new.dictionary
-        self.numbers = found.fill_null(0).to_numpy(zero_copy_only=False).astype("<u4")
-        self.numbers[found.is_null().to_numpy(zero_copy_only=False)] = table.num_rows + new.indices.to_numpy()
+        words = words.dictionary_encode()
+        # the words that the table lacks are numbered after its own
+        numbers = table.find(words.dictionary)
+        lacking = numbers < 0
+        self.new = words.dictionary.filter(pa.array(lacking))
+        numbers[lacking] = len(table) + np.arange(len(self.new))
+        self.numbers = numbers[words.indices.to_numpy()].astype("<u4")
 
     @classmethod
-    def cut(cls, table: pa.Table, batch: pa.RecordBatch) -> Iterator["_Bundle"]:
+    def cut(cls, table: WordTable, batch: pa.RecordBatch) -> Iterator["_Bundle"]:
         """Bundles of a batch (doc_id, text)."""
         docs, texts = batch.columns
         for start, stop in bundled(texts):
@@ -162,6 +191,29 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+#: Words whose ids a task holds back to send them to each bundle together.
+HELD_WORDS = 1 << 17
+
+
+def pack_ids(numbers: np.ndarray, ids: pa.Array) -> bytes:
+    """Numbered words' ids as one compressed block: number and ids of each word, then all ids."""
+    sizes = pc.binary_length(ids).to_numpy().astype("<u4") // 4
+    together = np.frombuffer(b"".join(ids.to_pylist()), "<u4")
+    return pack_numbers(np.concatenate([[len(numbers)], numbers, sizes, together]).astype("<u4"))
+
+
+def unpack_ids(blocks: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """Numbers in order and ids of the words in all blocks; a word that several blocks hold is returned once."""
+    numbers, ids = [np.zeros(0, np.int64)], [pa.array([], pa.binary())]
+    for block in map(unpack_numbers, blocks):
+        n = int(block[0])
+        ends = np.r_[0, np.cumsum(block[n + 1 : 2 * n + 1])].astype(np.int32) * 4
+        numbers.append(block[1 : n + 1])
+        ids.append(pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(block[2 * n + 1 :].tobytes())]))
+    own, first = np.unique(np.concatenate(numbers), return_index=True)
+    return own, pa.concat_arrays(ids).take(pa.array(first))
+
+
 def joined(values: pa.Array, numbers: np.ndarray, ends: np.ndarray) -> list[bytes]:
     """Look up the numbered values; their bytes run together for every stretch between two ends."""
     taken = values.take(pa.array(numbers)).cast(pa.large_binary())
@@ -187,7 +239,7 @@ def encode_documents(
     files; otherwise the job ends with an error.
     """
     words = frequent_words(docs, tokenizer_json, table_words, sample)
-    shared = docs.sparkSession.sparkContext.broadcast((words, pieces_of(load_tokenizer(tokenizer_json))))
+    shared = docs.sparkSession.sparkContext.broadcast((WordTable(words), pieces_of(load_tokenizer(tokenizer_json))))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
 
@@ -209,28 +261,42 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_json)
         last, last_ids = None, b""
+        held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
+
+        def send() -> pa.RecordBatch:
+            bundles, numbers = (np.concatenate(c) for c in list(zip(*held))[:2])
+            ids = pa.concat_arrays([h[2] for h in held])
+            held.clear()
+            order = np.argsort(bundles, kind="stable")
+            own, starts = np.unique(bundles[order], return_index=True)
+            blocks = [pack_ids(numbers[part], ids.take(pa.array(part))) for part in np.split(order, starts[1:])]
+            return pa.record_batch([pa.array(own), pa.array(blocks, pa.binary())], ["bundle", "block"])
+
         for batch in batches:
             column = batch.column(2).dictionary_encode()
             distinct = column.dictionary.to_pylist()
-            again = bool(distinct) and distinct[0] == last
+            if not distinct:
+                continue
+            again = distinct[0] == last
             ids = [last_ids] * again + encode_words(tokenizer, distinct[again:])
-            if distinct:
-                last, last_ids = distinct[-1], ids[-1]
-            numbered = [n.to_bytes(4, "little") + ids[i] for n, i in zip(batch.column(1).to_pylist(), column.indices.to_pylist())]
-            yield pa.record_batch([batch.column(0), pa.array(numbered, pa.binary())], ["bundle", "numbered"])
+            last, last_ids = distinct[-1], ids[-1]
+            bundles, numbers = (batch.column(i).to_numpy() for i in (0, 1))
+            held.append((bundles, numbers, pa.array(ids, pa.binary()).take(column.indices)))
+            if sum(len(h[0]) for h in held) >= HELD_WORDS:
+                yield send()
+        if held:
+            yield send()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, pieces = shared.value
-        ids = _column(table, "ids")
         for batch in batches:
             for row in range(batch.num_rows):
                 docs, lengths, n_new, packed, own = (c[row].as_py() for c in batch.columns)
                 # equal bundles ask repeatedly and get equal answers
-                new = {int.from_bytes(x[:4], "little"): x[4:] for x in own or ()}
-                if len(new) != n_new:
+                numbers, new_ids = unpack_ids(own or [])
+                if len(numbers) != n_new:
                     raise ValueError("documents came in another order when read again; read them from files or a checkpoint")
-                new_ids = pa.array([new[i] for i in range(n_new)], pa.binary())
-                found = joined(pa.concat_arrays([ids, new_ids]), unpack_numbers(packed), np.cumsum([0, *lengths]))
+                found = joined(pa.concat_arrays([table.ids, new_ids]), unpack_numbers(packed), np.cumsum([0, *lengths]))
                 sizes = [len(x) // 4 for x in found]
                 decoded = joined(pieces, np.frombuffer(b"".join(found), "<u4"), np.cumsum([0, *sizes]))
                 count, text = pa.array(sizes, pa.int64()), pa.array([x[:-1].decode() for x in decoded], pa.string())
@@ -242,9 +308,9 @@ def encode_documents(
         rows.mapInArrow(tidy(rare), "bundle bigint, number int, word binary")
         .repartition("word")
         .sortWithinPartitions("word")
-        .mapInArrow(tidy(encode), "bundle bigint, numbered binary")
+        .mapInArrow(tidy(encode), "bundle bigint, block binary")
         .groupBy("bundle")
-        .agg(F.collect_list("numbered").alias("own"))
+        .agg(F.collect_list("block").alias("own"))
     )
     bundles = rows.mapInArrow(tidy(pack), "bundle bigint, docs array<bigint>, lengths array<int>, n_new int, packed binary")
     return bundles.join(encoded, "bundle", "left").select("docs", "lengths", "n_new", "packed", "own").mapInArrow(
