@@ -99,8 +99,8 @@ class ItemBlock:
         self.seed_item, self.seed_place = self.item[chosen][order], self.place[chosen][order]
         self.first = np.searchsorted(seeds[order], np.arange(len(self.known) + 1))
 
-    def leaks(self, text: str, min_score: float) -> list[dict]:
-        """Items that align with part of the text at ``min_score`` of a full match or better."""
+    def leaks(self, text: str, min_score: float, long_match: int) -> list[dict]:
+        """Items that align with part of the text at ``min_score`` of a full match, or as well as ``long_match`` copied words."""
         ids = self.ids(text)
         starts: dict[int, list[int]] = {}
         for code, at in zip(*self.found(ids)):
@@ -117,7 +117,7 @@ class ItemBlock:
                 first = max(0, begin - slack)
                 score = alignment_score(item, ids[first : begin + 2 * slack + len(item)])
                 best = max(best, (score, -first))
-            if best[0] >= min_score * MATCH * len(item):
+            if best[0] >= MATCH * min(min_score * len(item), long_match):
                 out.append({"item_id": self.item_ids[k], "score": best[0] / (MATCH * len(item)), "first_word": -best[1]})
         return sorted(out, key=lambda x: x["item_id"])
 
@@ -152,11 +152,11 @@ def corpus_counts(docs: DataFrame, shared) -> dict[int, int]:
     return {r.code: r.n for r in rows.groupBy("code").agg(F.sum("n").alias("n")).collect()}
 
 
-def _finder(shared, min_score: float):
+def _finder(shared, min_score: float, long_match: int):
     """Column function that finds the broadcast block's items in texts."""
 
     def find(texts):
-        found = [shared.value.leaks(t, min_score) if t else [] for t in texts.to_pylist()]
+        found = [shared.value.leaks(t, min_score, long_match) if t else [] for t in texts.to_pylist()]
         kind = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int32())])
         return pa.array(found, pa.list_(kind))
 
@@ -165,12 +165,12 @@ def _finder(shared, min_score: float):
 
 
 def mark_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, block_chars: int = 4_000_000
+    docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, long_match: int = 50, block_chars: int = 4_000_000
 ) -> DataFrame:
     """``docs`` with the further column ``leaks``: the benchmark items that each text contains.
 
     ``score`` is the alignment's score against that of the whole item copied word for
-    word, and ``first_word`` where in the document the aligned window begins.
+    word; an alignment worth ``long_match`` copied words is reported whatever share of the item it covers.  ``first_word`` is where in the document the aligned window begins.
     Null and empty texts leak nothing; items of fewer than three words are
     never found; items with a null id or text are ignored.  Of equal items each is reported.
     """
@@ -179,7 +179,7 @@ def mark_leaks(
     for block in _blocks(benchmark, block_chars):
         first = spark.sparkContext.broadcast(block)
         block.choose_seeds(corpus_counts(docs, first))
-        find = _finder(spark.sparkContext.broadcast(block), min_score)
+        find = _finder(spark.sparkContext.broadcast(block), min_score, long_match)
         out = out.withColumn("leaks", F.concat("leaks", find(F.col("text").cast("string"))))
     return out
 

@@ -52,3 +52,13 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert dc.leaked_items(docs, none).count() == 0
     assert dc.leaked_items(docs.limit(0), none).count() == 0
+
+
+def test_a_long_copy_of_less_than_half_an_item_is_found(spark):
+    # Invented words.
+    item = [f"x{i}" for i in range(500)]
+    rows = [(1, " ".join(["own"] * 50 + item[150:350] + ["own"] * 50)), (2, " ".join(["own"] * 50 + item[150:190] + ["own"] * 50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = dc.leaked_items(docs, bench).collect()
+    assert [(r.doc_id, r.item_id, round(r.score, 2)) for r in found] == [(1, 7, 0.4)]
