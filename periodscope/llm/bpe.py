@@ -225,7 +225,7 @@ def joined(values: pa.Array, numbers: np.ndarray, ends: np.ndarray) -> list[byte
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_json: str, table_words: int = 1 << 20, sample: float = 0.1
+    docs: DataFrame, tokenizer_json: str, table_words: int = 1 << 20, sample: float = 0.05
 ) -> DataFrame:
     """Token ids of every document and the text they decode to.
 
