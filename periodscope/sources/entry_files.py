@@ -68,12 +68,13 @@ def _line_text() -> Column:
 
 
 def _is_data_line() -> Column:
-    """Whether a line follows its file's header; a header of another layout stops the job."""
+    """Whether a line follows its file's header; a header of another layout stops the job.  Its names may be quoted."""
     header = F.ltrim(_line_text(), F.lit("\ufeff"))
+    names = F.array_join(F.transform(F.regexp_extract_all(header, F.lit(FIELD_SPLIT), 1), _unquote), ",")
     message = F.concat(F.lit("unexpected header in "), F.coalesce("file_name", F.lit("a file without a name")), F.lit(": "), header)
     return (
         F.when(F.col("line_no") > 1, True)
-        .when((F.col("line_no") == 1) & (header != ENTRY_FILE_HEADER), F.raise_error(message).cast("boolean"))
+        .when((F.col("line_no") == 1) & (names != ENTRY_FILE_HEADER), F.raise_error(message).cast("boolean"))
         .otherwise(False)
     )
 

@@ -180,3 +180,9 @@ def test_other_header_stops_the_job(spark):
     parsed, _ = parse_entry_lines(rows_of(spark, [("moved.csv", 1, moved, T0), ("moved.csv", 2, GOOD, T0)]))
     with pytest.raises(Exception, match="unexpected header in moved.csv"):
         parsed.collect()
+
+
+def test_header_names_may_be_quoted(spark):
+    names = ",".join(f'"{n}"' if i % 2 else n for i, n in enumerate(ENTRY_FILE_HEADER.split(",")))
+    parsed, quarantined = parse_entry_lines(rows_of(spark, [("q.csv", 1, f"\ufeff{names}\r", T0), ("q.csv", 2, GOOD, T0)]))
+    assert parsed.count() == 1 and quarantined.isEmpty()
