@@ -20,24 +20,33 @@ from periodscope.reference_sql import reference_sql
 from periodscope.sources.tables import ENTRIES_SCHEMA
 
 
-def test_eras_equal_trying_every_division():
+def era_cost(rows: int, awards: int, total: int) -> float:
+    return math.log(total) - sum(k * math.log(k / rows) for k in (awards, rows - awards) if k)
+
+
+def test_eras_equal_trying_every_division(spark):
     rng = random.Random(1)
-    for _ in range(300):
+    yearly, expected = [], set()
+    for region in range(300):
         n = rng.randint(1, 8)
         rows = [rng.randint(1, 40) for _ in range(n)]
         awards = [rng.choice([0, r, rng.randint(0, r)]) for r in rows]
         if rng.random() < 0.3:
             rows, awards = [rows[0]] * n, [awards[0]] * n
+        yearly += [(str(region), 1900 + 4 * i, r, a) for i, (r, a) in enumerate(zip(rows, awards))]
         divisions = []
         for k in range(n):
             for inner in combinations(range(1, n), k):
-                starts = [0, *inner]
-                total = sum(
-                    eras.era_cost(sum(rows[a:b]), sum(awards[a:b]), math.log(sum(rows))) for a, b in zip(starts, [*inner, n])
-                )
-                divisions.append((total, len(starts), starts))
+                eras_ = list(zip([0, *inner], [*inner, n]))
+                cost = sum(era_cost(sum(rows[a:b]), sum(awards[a:b]), sum(rows)) for a, b in eras_)
+                divisions.append((cost, len(eras_), eras_))
         least = min(d[0] for d in divisions)
-        assert eras.best_eras(rows, awards) == min(d[1:] for d in divisions if d[0] <= least + 1e-9)[1]
+        for a, b in min(d[1:] for d in divisions if d[0] <= least + 1e-9)[1]:
+            own, won = sum(rows[a:b]), sum(awards[a:b])
+            expected.add((str(region), 1900 + 4 * a, 1900 + 4 * (b - 1), own, won, won / own))
+    rng.shuffle(yearly)
+    frame = spark.createDataFrame(yearly, "region string, year int, entries long, awards long")
+    assert {tuple(r) for r in eras.divide_histories(frame).collect()} == expected
 
 
 def test_mixing_weights_meet_the_conditions_of_an_optimum():
