@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodscope.llm import (
-    bpe, decontaminate, language, main_text, packing, quality, quality_rules, repeats, simhash, toxicity,
+    bpe, decontaminate, language, main_text, packing, quality, quality_rules, repeats, simhash, token_trees, toxicity,
 )
+from periodscope.session import table_home
+from periodscope.sources.sinks import replace_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +76,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's token ids in training sequences of 4096 tokens, with a checksum of the ids."""
     pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def stored_token_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments and token counts of every document, stored for edits to start from."""
+    trees = token_trees.count_trees(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return replace_table(trees, table_home(spark, "token_trees", folder))
