@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +27,8 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from periodscope.llm.workers import tidy
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
@@ -57,19 +59,6 @@ def bundled(texts: pa.Array) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def tidy(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """``work`` on a task's batches, after which Arrow's spare memory goes back to the system.
-
-    Python workers outlive their tasks; without this each would hold on to the most it ever used.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from work(batches)
-        pa.default_memory_pool().release_unused()
-
-    return run
-
-
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> Tokenizer:
     """Tokenizer from its JSON text, without truncation and padding; kept by each Python worker.

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from periodscope.llm.suffix_sort import common_prefix, deep_shallow_order
+from periodscope.llm.workers import tidy
 from periodscope.session import shared_dir
 
 ANCHOR = 100
@@ -210,7 +211,7 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, length: int, max_group:
                 yield _rows([*codes, [doc] * n, [text_key] * n, first + start, first + start + length], f"a bigint, b bigint, {SPANS}")
 
     CUT = "key bigint, fragment binary, back int, doc_id bigint, text_key int, start int"
-    found = texts.mapInArrow(scan, FOUND)
+    found = texts.mapInArrow(tidy(scan), FOUND)
     often = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     repeated = _among(found, often, ["key"]).checkpoint()
     kinds = repeated.groupBy("key", "whole").agg(
@@ -231,11 +232,11 @@ def repeated_spans(texts: DataFrame, packed: DataFrame, length: int, max_group:
         own = wanted.withColumn("wanted", F.expr(f"filter(wanted, {keep.format(max_group)})")).where("size(wanted) > 0")
         if work is each and not groups.where(F.col("size") > max_group).limit(1).count():
             continue
-        pieces = _same_document(packed, own, "inner").select(*DOC, "packed", "wanted").mapInArrow(cut, CUT)
+        pieces = _same_document(packed, own, "inner").select(*DOC, "packed", "wanted").mapInArrow(tidy(cut), CUT)
         if work is sort:
-            more = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(sort, SPANS)
+            more = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(tidy(sort), SPANS)
         else:
-            windows = pieces.mapInArrow(each, f"a bigint, b bigint, {SPANS}")
+            windows = pieces.mapInArrow(tidy(each), f"a bigint, b bigint, {SPANS}")
             twice = windows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b")
             more = _among(windows, twice, ["a", "b"]).select(*DOC, "start", "stop")
         spans_ = spans_.unionByName(more)
@@ -302,10 +303,10 @@ def remove_repeats(
 
     KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     kind = rows.schema["row"].dataType
-    packed = rows.mapInArrow(pack, StructType.fromDDL("doc_id bigint, text_key int, packed binary").add("row", kind))
+    packed = rows.mapInArrow(tidy(pack), StructType.fromDDL("doc_id bigint, text_key int, packed binary").add("row", kind))
     spans = repeated_spans(texts, packed.drop("row"), length, max_group).groupBy(*DOC).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     joined = _same_document(packed, spans, "left").select("doc_id", "packed", "spans", "row")
-    removed = joined.mapInArrow(remove, StructType.fromDDL(KEPT).add("row", kind))
+    removed = joined.mapInArrow(tidy(remove), StructType.fromDDL(KEPT).add("row", kind))
     return removed if carry else removed.drop("row")
 
 
