@@ -75,3 +75,16 @@ def test_a_small_language_keeps_its_ngrams_beside_a_large_one(spark):
     left = Counter(r.lang for r in kept.collect())
     assert left == {"big": 100, "small": 60}
     assert rare.tolist() == [[0, 20], [0, 20]]
+
+
+def test_every_measured_text_counts_in_the_calibration(spark):
+    codes, _ = language.ngram_codes(["alpha beta"])
+    keys = np.unique(codes.astype(np.int64))
+    identifier = language.Identifier(language.KneserNey(["x", "y"], np.arange(len(keys)) % 2, keys, np.ones(len(keys))), 0.001)
+    # more texts than fit one batch, the worst of them last
+    own = np.r_[np.linspace(1, 2, 11_900), np.linspace(3, 4, 100)]
+    rows = [(0, [float(e), 5.0], 100) for e in own]
+    identifier.calibrate(spark.createDataFrame(rows, "true int, entropy array<double>, length long"))
+    misfit = np.sort((own - np.median(own)) * 10)
+    assert abs(identifier.usual[0] - np.median(own)) < 1e-3
+    assert abs(identifier.most - misfit[int(np.ceil(12_001 * 0.999)) - 1]) < 0.02
