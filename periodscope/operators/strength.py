@@ -5,14 +5,16 @@ one, with chances in proportion to exp(strength).  The strengths make the medals
 back by half their sum of squares.
 
 Fields are stored once as one row each with a short list of regions.  Every round of the search is then one pass over them in
-which each field adds up its own chances, so no pairs of entrants are ever listed.
+which each field adds up its own chances, so no pairs of entrants are ever listed.  A task returns one row of sums, so that
+a round shuffles nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,30 @@ def highest_point(climb: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndar
     return at
 
 
+def _chances(strength: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What a task's races say about every strength, added up: medals won and expected, curvature, and the log of all chances."""
+    pull, n = np.exp(strength), len(strength)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        won, expected, bend, logs = np.zeros(n), np.zeros(n), np.zeros(n), 0.0
+        for batch in batches:
+            cells, size = batch["cells"].flatten(), batch["cells"].value_lengths().to_numpy()
+            if not len(cells):
+                continue
+            i, own, field = (cells.field(c).to_numpy() for c in ("i", "won", "field"))
+            chance = field * pull[i]
+            chances = np.add.reduceat(chance, np.cumsum(size) - size)
+            share = chance / np.repeat(chances, size)
+            won += np.bincount(i, own / np.repeat(batch["medals"].to_numpy(), size), n)
+            expected += np.bincount(i, share, n)
+            bend += np.bincount(i, share * (1 - share), n)
+            logs += np.log(chances).sum()
+        sums = [pa.array([x.tolist()], pa.list_(pa.float64())) for x in (won, expected, bend)]
+        yield pa.record_batch([*sums, pa.array([logs])], ["won", "expected", "bend", "logs"])
+
+    return run
+
+
 def region_strength(facts: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFrame:
     """Rows, awards and strength of each region before, in and after the pivot; a period's strengths sum to 0.
 
@@ -85,27 +111,15 @@ def region_strength(facts: DataFrame, spec: StudySpec = DEFAULT_SPEC) -> DataFra
         .checkpoint()
     )
 
+    n = len(regions)
+
     def climb(strength: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        pull = F.lit(np.exp(strength).tolist())
-        weighed = F.transform("cells", lambda c: F.struct(c["i"].alias("i"), c["won"].alias("won"), (c["field"] * F.get(pull, c["i"])).alias("chance")))
-        chances = F.aggregate("cells.chance", F.lit(0.0), lambda total, c: total + c)
-        cells = (
-            races.select("medals", weighed.alias("cells"))
-            .select("medals", chances.alias("chances"), F.posexplode("cells").alias("place", "c"))
-        )
-        share = F.col("c.chance") / F.col("chances")
-        found = cells.groupBy("c.i").agg(
-            F.sum(F.col("c.won") / F.col("medals")).alias("won"),
-            F.sum(share).alias("expected"),
-            F.sum(share * (1 - share)).alias("bend"),
-            F.sum(F.when(F.col("place") == 0, F.ln("chances")).otherwise(0.0)).alias("logs"),
-        ).collect()
-        won, expected, bend = (np.zeros(len(strength)) for _ in range(3))
-        for r in found:
-            won[r.i], expected[r.i], bend[r.i] = r.won, r.expected, r.bend
-        value = won @ strength - sum(r.logs for r in found) - strength @ strength / 2
+        sums = "won array<double>, expected array<double>, bend array<double>, logs double"
+        found = races.select("medals", "cells").mapInArrow(_chances(strength), sums).toArrow()
+        won, expected, bend = (found[c].combine_chunks().flatten().to_numpy().reshape(found.num_rows, n).sum(axis=0) for c in ("won", "expected", "bend"))
+        value = won @ strength - found["logs"].to_numpy().sum() - strength @ strength / 2
         return value, won - expected - strength, 1 + bend
 
-    strength = highest_point(climb, len(regions)).tolist()
+    strength = highest_point(climb, n).tolist()
     rows = [(r[1], r[2], r[3], r[4], s) for r, s in zip(regions, strength)]
     return spark.createDataFrame(rows, "region string, period string, entries bigint, awards bigint, strength double")

@@ -173,3 +173,22 @@ def test_files_join_the_cube_once(spark, scratch):
     _, expected = rows_of_duck(duck_connection(source), cube_sql())
     assert diff_multisets(rows, expected) is None
     assert spark.read.parquet(f"{cube.versions.current_version(spark, out)}/taken").count() < lines.select("file_name").distinct().count() + 1
+
+
+def test_a_round_of_the_strength_search_adds_up_in_its_tasks(spark):
+    """Each task returns one row of sums, whose total is what the fields say one by one."""
+    rng = np.random.default_rng(4)
+    pull, races, won, expected, logs = np.exp([0.5, -1.0, 0.0, 2.0]), [], np.zeros(4), np.zeros(4), 0.0
+    for _ in range(50):
+        i = rng.permutation(4)[: rng.integers(1, 5)]
+        own, field = rng.integers(1, 4, len(i)), rng.integers(4, 9, len(i))
+        races.append((int(own.sum()), [(int(a), int(b), int(c)) for a, b, c in zip(i, own, field)]))
+        won[i] += own / own.sum()
+        expected[i] += field * pull[i] / (field * pull[i]).sum()
+        logs += np.log((field * pull[i]).sum())
+    frame = spark.createDataFrame(races, "medals long, cells array<struct<i: int, won: long, field: long>>").repartition(3)
+    schema = "won array<double>, expected array<double>, bend array<double>, logs double"
+    out = frame.mapInArrow(strength._chances(np.log(pull)), schema).collect()
+    assert len(out) == 3
+    assert np.allclose(sum(np.array(r.won) for r in out), won) and np.allclose(sum(np.array(r.expected) for r in out), expected)
+    assert np.isclose(sum(r.logs for r in out), logs)
