@@ -76,25 +76,6 @@ def yearly_aggregates(facts: DataFrame) -> DataFrame:
     )
 
 
-def sweep_period_aggregates(yearly: DataFrame, pivots: Sequence[int]) -> DataFrame:
-    """Period aggregates for several pivot years at once, keyed by ``pivot_year``.
-
-    Each yearly row is repeated once per pivot by ``explode`` (a generator,
-    not a join) and re-aggregated; the yearly input is already small.
-    """
-    repeated = yearly.select(
-        F.explode(F.array(*[F.lit(int(p)) for p in pivots])).alias("pivot_year"), "*"
-    )
-    return (
-        repeated.withColumn("period", period_of(F.col("year"), F.col("pivot_year")))
-        .groupBy("pivot_year", "region", "category", "event", "period")
-        .agg(
-            F.sum("awards").cast("bigint").alias("awards"),
-            F.sum("entries").cast("bigint").alias("entries"),
-        )
-    )
-
-
 def balanced_panel(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Side-by-side period counts of the (region, event) pairs present in every period.
 
@@ -120,7 +101,13 @@ def balanced_panel(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def part(period: str) -> F.Column:
         return F.filter("cells", lambda c: c["period"] == F.lit(period))
 
-    staged = cells.select(*keys, part("pivot").alias("v"), part("pre").alias("p"), part("post").alias("q"))
+    return _combinations(cells.select(*keys, *[part(p).alias(p) for p in PERIODS]), by)
+
+
+def _combinations(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Panel rows of (region, event) pairs whose cells are listed in ``pre``, ``pivot`` and ``post``."""
+    keys = [*by, "region", "event"]
+    staged = parts.select(*keys, F.col("pivot").alias("v"), F.col("pre").alias("p"), F.col("post").alias("q"))
     combos = (
         staged.select(*keys, F.explode("v").alias("v"), "p", "q")
         .select(*keys, "v", F.explode("p").alias("p"), "q")
@@ -140,6 +127,35 @@ def balanced_panel(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def sweep_panel(yearly: DataFrame, pivots: Sequence[int]) -> DataFrame:
+    """The balanced panel for several pivot years at once, keyed by ``pivot_year``.
+
+    The yearly rows of each (region, event) pair are gathered once.  They are added up per
+    period and category for one pivot after another within the pair's own row, so neither a
+    shuffle nor an aggregate holds a copy of the yearly rows for every pivot.
+    """
+    years = (
+        yearly.where(F.col("region").isNotNull() & F.col("event").isNotNull())
+        .groupBy("region", "event")
+        .agg(F.collect_list(F.struct("year", "category", "awards", "entries")).alias("years"))
+    )
+    repeated = years.select(F.explode(F.array(*[F.lit(int(p)) for p in pivots])).alias("pivot_year"), "*")
+
+    def part(period: str) -> F.Column:
+        own = F.filter("years", lambda y: period_of(y["year"], F.col("pivot_year")) == F.lit(period))
+
+        def total(category: F.Column, count: str) -> F.Column:
+            of_category = F.filter(own, lambda y: y["category"].eqNullSafe(category))
+            return F.aggregate(of_category, F.lit(0).cast("bigint"), lambda t, y: t + y[count]).alias(count)
+
+        categories = F.array_distinct(F.transform(own, lambda y: y["category"]))
+        return F.transform(categories, lambda c: F.struct(c.alias("category"), total(c, "awards"), total(c, "entries")))
+
+    return _combinations(
+        repeated.select("pivot_year", "region", "event", *[part(p).alias(p) for p in PERIODS]), ("pivot_year",)
+    )
+
+
 def balanced_panel_by_join(periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The balanced panel in the study's original form: three period slices, two joins.
 

@@ -25,8 +25,7 @@ from periodscope.spec import DEFAULT_SPEC, StudySpec
 
 def sweep_growth(facts: DataFrame, sizes: DataFrame, spec: StudySpec) -> DataFrame:
     """Region growth with every inner studied year as the pivot, from one pass over the facts."""
-    sweep = P.sweep_period_aggregates(P.yearly_aggregates(facts), spec.sweep_pivots)
-    panel = P.balanced_panel(sweep, by=("pivot_year",))
+    panel = P.sweep_panel(P.yearly_aggregates(facts), spec.sweep_pivots)
     rates = P.award_rates(P.sized_panel(panel, sizes, spec), by=("pivot_year",))
     return growth.award_growth(rates, ("pivot_year", "region"), spec).select(
         F.col("pivot_year").cast("int").alias("pivot_year"), "region", "pre_score", "post_score", "growth"

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
+from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +14,13 @@ from pyspark.sql import functions as F
 from compare import diff_multisets, rows_of_spark
 from conftest import scale_folder
 from periodscope.sources.versions import current_version
-from periodscope.operators import growth, prepare, stats
+from periodscope.operators import growth, prepare, quality, stats
 from periodscope.operators import periods as P
 from periodscope.plans import jobs
 from periodscope.plans.run import run_study
 from periodscope.plans.study import Study
 from periodscope.sources.tables import ENTRIES_SCHEMA, StudyTables, read_table
+from periodscope.spec import DEFAULT_SPEC
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 BATCH_JOBS = [
@@ -201,3 +206,24 @@ def test_fact_joins_broadcast_without_automatic_broadcasts(spark):
                 assert "entries.parquet" not in branch
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sweep_panel_equals_one_panel_per_pivot(spark):
+    rng = random.Random(4)
+    # made-up facts, among them events under several or no categories
+    rows = [
+        (rng.choice(["a", "b", None]), rng.choice(["x", "y", None]), rng.choice(["e", "f", "g", None]),
+         rng.choice([1972, 1976, 1980, 1988, None]), int(rng.random() < 0.3), 0, 0)
+        for _ in range(300)
+    ]
+    facts = spark.createDataFrame(rows, "region string, category string, event string, year int, gold int, silver int, bronze int")
+    pivots = (1976, 1980, 1988)
+    got = P.sweep_panel(P.yearly_aggregates(facts), pivots)
+    want = [
+        (pivot, *row)
+        for pivot in pivots
+        for row in P.balanced_panel(P.period_aggregates(facts, replace(DEFAULT_SPEC, pivot_year=pivot))).collect()
+    ]
+    assert want and Counter(map(tuple, got.collect())) == Counter(want)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Generate") < plan.index("collect_list("), "yearly rows are repeated before they are gathered"
