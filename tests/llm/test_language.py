@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 
@@ -88,3 +89,18 @@ def test_every_measured_text_counts_in_the_calibration(spark):
     misfit = np.sort((own - np.median(own)) * 10)
     assert abs(identifier.usual[0] - np.median(own)) < 1e-3
     assert abs(identifier.most - misfit[int(np.ceil(12_001 * 0.999)) - 1]) < 0.02
+
+
+def test_without_a_later_test_every_labelled_document_is_counted(spark):
+    # made-up texts; by their ids the rare languages have only documents that are otherwise held out or calibrate
+    folds = {i: crc32(str(i).encode()) for i in range(400)}
+    langs = {i: "aa" if h % 3 == 1 else "bb" if h % 60 >= 57 else "cc" for i, h in folds.items()}
+    texts = {"aa": "abab baba abba", "bb": "xyxy yxyx xyyx", "cc": "mnop ponm nomp"}
+    docs = spark.createDataFrame([(i, texts[v], v) for i, v in langs.items()], "doc_id long, text string, lang string")
+    assert language.train_identifier(docs).model.langs == ["cc"]
+    identifier = language.train_identifier(docs, hold_out=False)
+    assert identifier.model.langs == ["aa", "bb", "cc"]
+    found, _, accepted = identifier.predict(list(texts.values()))
+    assert found == list(texts) and accepted.all()
+    alone = docs.where("lang = 'bb'")
+    assert language.train_identifier(alone, hold_out=False).model.langs == ["bb"]
