@@ -8,6 +8,7 @@ the entries are read once, not after each delivery.
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +31,35 @@ def summary_parts(facts: DataFrame) -> DataFrame:
 
 
 def summary_cube(parts: DataFrame) -> DataFrame:
-    """Entries, distinct participants and awards at all eight levels; flags tell a null value from a subtotal."""
-    cube = parts.cube(*LEVELS).agg(
+    """Entries, distinct participants and awards at all eight levels; flags tell a null value from a subtotal.
+
+    A participant's parts are few.  They are gathered once, and the participant counts one in each
+    combination that they reach, so no aggregate holds the participants of every level.
+    """
+    flags = [f"by_{c}" for c in LEVELS]
+    sums = parts.cube(*LEVELS).agg(
         *[(F.grouping(c) == 0).alias(f"by_{c}") for c in LEVELS],
         F.sum("entries").alias("entries"),
-        F.count_distinct("participant_id").alias("participants"),
+        F.lit(0).cast("bigint").alias("participants"),
         F.sum("awards").alias("awards"),
     )
+    own = parts.where("participant_id is not null").groupBy("participant_id").agg(F.collect_list(F.struct(*LEVELS)).alias("cells"))
+
+    def reached(used: tuple[bool, ...]) -> F.Column:
+        kinds = [parts.schema[c].dataType for c in LEVELS]
+        return F.array_distinct(F.transform("cells", lambda cell: F.struct(
+            *[F.lit(u).alias(f) for u, f in zip(used, flags)],
+            *[(cell[c] if u else F.lit(None).cast(k)).alias(c) for u, c, k in zip(used, LEVELS, kinds)],
+        )))
+
+    combinations = F.concat(*[reached(used) for used in product((True, False), repeat=len(LEVELS))])
+    present = own.select(F.explode(combinations).alias("cell")).select("cell.*").groupBy(*flags, *LEVELS).agg(
+        F.lit(0).cast("bigint").alias("entries"), F.count(F.lit(1)).alias("participants"), F.lit(0).cast("bigint").alias("awards")
+    )
     # no rows have no grand total
-    return cube.where("entries is not null").select(*[f"by_{c}" for c in LEVELS], *LEVELS, "entries", "participants", "awards")
+    return sums.where("entries is not null").unionByName(present).groupBy(*flags, *LEVELS).agg(
+        *[F.sum(c).alias(c) for c in ("entries", "participants", "awards")]
+    )
 
 
 def _undelivered(lines: DataFrame, taken: DataFrame) -> DataFrame:

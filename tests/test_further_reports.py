@@ -6,7 +6,7 @@ import math
 import os
 import random
 import shutil
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -192,3 +192,22 @@ def test_a_round_of_the_strength_search_adds_up_in_its_tasks(spark):
     assert len(out) == 3
     assert np.allclose(sum(np.array(r.won) for r in out), won) and np.allclose(sum(np.array(r.expected) for r in out), expected)
     assert np.isclose(sum(r.logs for r in out), logs)
+
+
+def test_summary_counts_participants_at_every_level(spark):
+    rng = random.Random(6)
+    rows = [
+        (rng.choice(["a", "b", None]), rng.choice(["x", "y", None]), rng.choice([1980, 1984, None]), rng.choice([*range(20), None]), i, i % 3)
+        for i in range(150)
+    ]
+    parts = spark.createDataFrame(rows, "region string, category string, year int, participant_id long, entries long, awards long")
+    want = {}
+    for *levels, person, entries, awards in rows:
+        for used in product((True, False), repeat=3):
+            key = (*used, *(v if u else None for u, v in zip(used, levels)))
+            people, n, won = want.setdefault(key, [set(), 0, 0])
+            want[key] = [people | {person} - {None}, n + entries, won + awards]
+    cube_ = cube.summary_cube(parts)
+    assert sorted(map(str, map(tuple, cube_.collect()))) == sorted(str((*k, n, len(p), w)) for k, (p, n, w) in want.items())
+    assert cube.summary_cube(parts.where("false")).isEmpty()
+    assert "count(distinct" not in cube_._jdf.queryExecution().analyzed().toString()
