@@ -32,8 +32,8 @@ def refresh_study(
     """
     version = versions.next_version(spark, out)
 
-    def store(name: str, df: DataFrame, *partition_by: str) -> DataFrame:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{version}/{name}")
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{version}/{name}")
         return spark.read.schema(df.schema).parquet(f"{version}/{name}")
 
     parsed, quarantined = entry_files.parse_entry_lines(lines)
@@ -45,7 +45,11 @@ def refresh_study(
     combined = tables.entries.withColumn("delivered", F.lit(False)).unionByName(
         new.select(*columns, F.lit(True).alias("delivered"))
     )
-    entries = store("entries", combined, "delivered")
+    # each part goes to its own folder as it is read; a write partitioned by column would sort whole rows first
+    for flag in (False, True):
+        part = combined.where(F.col("delivered") == F.lit(flag)).drop("delivered")
+        part.write.mode("overwrite").parquet(f"{version}/entries/delivered={str(flag).lower()}")
+    entries = spark.read.schema(combined.schema).parquet(f"{version}/entries")
     after = Study(replace(tables, entries=entries), spec)
     facts = store("facts", after.facts)
 

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from compare import diff_multisets, duck_connection, rows_of_duck, rows_of_spark
 from conftest import scale_folder
@@ -14,6 +15,8 @@ from periodscope.operators.squads import squad_components_by_tier
 from periodscope.plans import jobs
 from periodscope.plans.study import Study
 from periodscope.reference_sql import reference_sql
+from periodscope.session import table_home
+from periodscope.sources import versions
 from periodscope.sources.tables import ENTRY_COLUMNS
 
 FACTS = "participant_id bigint, year int, event string, region string, gold int, silver int, bronze int"
@@ -48,6 +51,18 @@ def test_refresh_equals_the_study_over_combined_entries(spark, scale):
     assert diff_multisets(report, expected) is None
 
 
+def test_combined_entries_are_stored_without_a_sort(spark, monkeypatch):
+    # a write partitioned by column sorts whole rows in its tasks
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("partitioned write"))
+    folder = scale_folder("sf0.001")
+    jobs.delivered_study_refresh(spark, folder)
+    stored = spark.read.parquet(f"{versions.current_version(spark, table_home(spark, 'study_refresh', folder))}/entries")
+    assert stored.columns == [*ENTRY_COLUMNS, "delivered"]
+    given = spark.read.parquet(f"{folder}/entries.parquet")
+    assert stored.where("delivered = 'false'").drop("delivered").exceptAll(given).isEmpty()
+    assert stored.where("delivered = 'false'").count() == given.count() and not stored.where("delivered = 'true'").isEmpty()
+
+
 def test_fit_is_at_the_minimum(spark):
     """Every derivative of the penalised loss, written out over single rows, is zero."""
     study = Study.from_folder(spark, scale_folder("sf0.01"))
