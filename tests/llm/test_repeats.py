@@ -74,3 +74,18 @@ def test_readable_texts_lose_cut_characters(spark):
     got = repeats.remove_repeats(docs, length=200, readable=True).collect()
     assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == [(1, "one end"), (2, "two end")]
     assert {r.n_removed for r in got} == {302}
+
+
+def test_texts_are_hashed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    kind = "doc_id long, text_key int, text binary"
+    texts = spark.createDataFrame([(i, i, bytes([65 + i // 2]) * 600) for i in range(6)], kind).mapInArrow(count, kind)
+    packed = spark.createDataFrame([], "doc_id long, text_key int, packed binary")
+    found = repeats.repeated_spans(texts, packed, 400, 50).collect()
+    assert {r.doc_id for r in found} == set(range(6)) and read.value == 6
