@@ -89,3 +89,24 @@ def test_texts_are_hashed_once(spark):
     packed = spark.createDataFrame([], "doc_id long, text_key int, packed binary")
     found = repeats.repeated_spans(texts, packed, 400, 50).collect()
     assert {r.doc_id for r in found} == set(range(6)) and read.value == 6
+
+
+def test_passages_of_words_equal_brute_force(spark):
+    # Invented texts: passages around the limit of 30 words, set with different white space.
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choices("aeiöst", k=rng.randint(1, 5))) for _ in range(n)]
+    texts, run = [[], words(1), words(40), ["ha"] * 50], words(60)
+    for _ in range(20):
+        a, n = rng.randrange(25), rng.choice([29, 30, 31, 35])
+        texts.append(words(rng.randint(0, 50)) + run[a : a + n] + words(rng.randint(0, 50)))
+    texts += [texts[2], words(20) + texts[2][:29] + words(20)]
+    join = lambda text: "".join(w + rng.choice([" ", "\n", " \t"]) for w in text)
+    rows = [(i, join(t)) for i, t in enumerate(texts)] + [(None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: bytes(r.kept).decode().split() for r in repeats.remove_repeats(docs, 2000, words=30).collect()}
+    counts = Counter(tuple(t[i : i + 30]) for t in texts for i in range(len(t) - 29))
+    expected = {None: []}
+    for d, t in enumerate(texts):
+        gone = {j for i in range(len(t) - 29) if counts[tuple(t[i : i + 30])] > 1 for j in range(i, i + 30)}
+        expected[d] = [w for j, w in enumerate(t) if j not in gone]
+    assert got == expected and max(counts.values()) > 2
